@@ -162,12 +162,6 @@ def rename_members(spark: SparkSession, base_dir: str) -> DataFrame:
                               read_table(spark, base_dir, "member_renames"))
 
 
-def stopword_set(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyword stop set ('keywords') and the word-cloud stop set ('cloud')."""
-    from chatlens.operators.keywords import stop_sets
-    return stop_sets(read_table(spark, base_dir, "stop_words"))
-
-
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "DataFrame", "SparkSession", "F", "act", "nt", "as_members", "timed",
     "timed_members", "unique_messages", "sink_csv", "read_table", "REPORT_AS_OF"}]
