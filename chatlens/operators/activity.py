@@ -65,8 +65,12 @@ def first_messages(msgs: DataFrame) -> DataFrame:
             .select(*KEY, F.col("f.t").alias("first_ts"), F.col("f.c").alias("first_content")))
 
 
-def _per_day(msgs: DataFrame, shift_nights: bool) -> DataFrame:
-    """First level of the fused report: one row per member and (optionally shifted) day."""
+def report_days(msgs: DataFrame, shift_nights: bool = False) -> DataFrame:
+    """First level of the fused report: one row per member and (optionally shifted) day.
+
+    Every column merges with ``+``, ``min`` or ``max``, so rows for one member
+    and day computed from separate batches of messages combine exactly.
+    """
     day_ts = night_shifted("ts") if shift_nights else F.col("ts")
     return (msgs.groupBy(*KEY, F.to_date(day_ts).alias("day"))
             .agg(F.count(F.lit(1)).alias("n"),
@@ -110,8 +114,13 @@ def member_report(msgs: DataFrame, as_of: str | None = None, shift_nights: bool
     reports the latest clock time in a day ending at 06:00:00 instead of the
     smallest one.  ``as_of`` (a date string) defaults to today.
     """
+    return report_from_days(report_days(msgs, shift_nights), as_of, clock_mode)
+
+
+def report_from_days(days: DataFrame, as_of: str | None = None,
+                     clock_mode: str = "earliest") -> DataFrame:
+    """Second level of the fused report: one row per member from ``report_days`` rows."""
     as_of_col = F.lit(as_of).cast("date") if as_of else F.current_date()
-    days = _per_day(msgs, shift_nights)
     per_member = days.groupBy(*KEY).agg(
         F.sum("n_text").alias("text_count"),
         F.sum("n_share").alias("share_total"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
@@ -42,13 +44,24 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     tests).  Raises when neither is given, because a machine-local folder is
     not safe once executors can be lost.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current
     if fallback is None:
         raise ValueError("spark.checkpoint.dir is not set; pass a shared folder")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    sc.setCheckpointDir(fallback)
+    return sc.getCheckpointDir() or fallback
+
+
+def session_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session, or one under its warehouse folder when unset."""
+    fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_chatlens_checkpoints"
+    return checkpoint_dir(spark, fallback)
+
+
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job, under the session's checkpoint folder."""
+    return f"{session_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
