@@ -34,13 +34,17 @@ def unique_messages(raw: DataFrame) -> DataFrame:
     """One row per ``local_id`` with ``ts`` added.
 
     Copies of a message normally agree in every column but ``export_id``.  When
-    they do not, the row kept is deterministic: one with a valid time first,
-    then the smallest ``export_id`` (rows equal in ``export_id`` and
-    ``local_id`` are exact copies, so this picks a single row).
+    a damaged copy does not, the most complete copy is kept: one with a valid
+    time first, then one with a sender name, then one with content, then the
+    smallest ``export_id`` (rows equal in ``export_id`` and ``local_id`` are
+    exact copies, so this picks a single row).
     """
     cols = [c for c in raw.columns if c != "local_id"]
     timed = with_ts(raw)
-    packed = F.struct(F.col("ts").isNull().alias("_no_ts"), F.col("export_id").alias("_eid"),
+    no_name = F.col("remark").isNull() | (F.col("remark") == "")
+    packed = F.struct(F.col("ts").isNull().alias("_no_ts"), no_name.alias("_no_name"),
+                      F.col("content").isNull().alias("_no_content"),
+                      F.col("export_id").alias("_eid"),
                       *[F.col(c) for c in cols + ["ts"]])
     best = timed.groupBy("local_id").agg(F.min(packed).alias("_m"))
     return best.select("local_id", *[F.col(f"_m.{c}").alias(c) for c in cols + ["ts"]])

@@ -165,3 +165,105 @@ def rename_members(spark: SparkSession, base_dir: str) -> DataFrame:
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {
     "annotations", "DataFrame", "SparkSession", "F", "act", "nt", "as_members", "timed",
     "timed_members", "unique_messages", "sink_csv", "read_table", "REPORT_AS_OF"}]
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# jobs above, used to check them.  ``_UNIQUE`` is one row per message and
+# ``_TIMED`` adds the strictly parsed time.
+_UNIQUE = """
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(str_time,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+    THEN try_strptime(str_time, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM chat_messages),
+timed AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY local_id
+      ORDER BY ts IS NULL, (remark IS NULL OR remark = ''), content IS NULL, export_id) AS rn
+    FROM parsed) WHERE rn = 1),
+unique_rows AS (SELECT * EXCLUDE (ts) FROM timed)"""
+
+MEMBER_REPORT_SQL = "WITH" + _UNIQUE + """,
+v AS (SELECT talker_id, remark AS member, msg_type, content, ts FROM timed
+      WHERE ts IS NOT NULL AND remark IS NOT NULL AND remark <> ''),
+texts AS (SELECT talker_id, member, min(ts) AS first_ts, count(*) AS text_count
+          FROM v WHERE msg_type = 1 GROUP BY talker_id, member),
+firsts AS (SELECT v.talker_id, v.member, max(v.content) AS first_content
+           FROM v JOIN texts ON v.talker_id = texts.talker_id AND v.member = texts.member
+           WHERE v.msg_type = 1 AND v.ts = texts.first_ts GROUP BY v.talker_id, v.member),
+days AS (SELECT talker_id, member, CAST(ts AS DATE) AS d, count(*) AS n
+         FROM v GROUP BY talker_id, member, CAST(ts AS DATE)),
+busy AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY talker_id, member
+                                                     ORDER BY n DESC, d) AS rn FROM days)
+         WHERE rn = 1),
+per AS (SELECT talker_id, member, min(strftime(ts, '%H:%M:%S')) AS clock_time,
+               count(*) FILTER (WHERE msg_type IS NOT NULL AND msg_type NOT IN (1, 49, 10000))
+                 AS shares
+        FROM v GROUP BY talker_id, member)
+SELECT t.talker_id, t.member, f.first_content, t.first_ts, t.text_count,
+       date_diff('day', CAST(t.first_ts AS DATE), DATE '2025-01-01') AS tenure_days,
+       CASE WHEN date_diff('day', CAST(t.first_ts AS DATE), DATE '2025-01-01') = 0 THEN NULL
+            ELSE t.text_count / date_diff('day', CAST(t.first_ts AS DATE), DATE '2025-01-01')
+       END AS daily_average,
+       strftime(b.d, '%Y年%m月%d日') AS busiest_day, b.n AS busiest_day_count,
+       p.clock_time, NULLIF(p.shares, 0) AS share_count
+FROM texts t JOIN firsts f USING (talker_id, member) JOIN busy b USING (talker_id, member)
+JOIN per p USING (talker_id, member)
+"""
+
+RECALL_LEADERBOARD_SQL = "WITH" + _UNIQUE + """,
+n AS (SELECT talker_id,
+             CASE WHEN content IS NULL THEN NULL
+                  ELSE regexp_extract(content, '"[^"]+"', 0) END AS name
+      FROM unique_rows WHERE msg_type = 10000),
+c AS (SELECT talker_id, name, count(*) AS notice_count FROM n GROUP BY talker_id, name)
+SELECT talker_id, name, notice_count,
+       CAST(row_number() OVER (PARTITION BY talker_id
+                               ORDER BY notice_count DESC, name ASC NULLS LAST) AS INTEGER) AS rank
+FROM c
+"""
+
+MEMBER_MONTHLY_ACTIVITY_SQL = "WITH" + _UNIQUE + """
+SELECT talker_id, remark AS member, strftime(ts, '%Y-%m') AS period,
+       count(*) AS message_count,
+       count(*) FILTER (WHERE msg_type = 1) AS text_count,
+       count(*) FILTER (WHERE msg_type IS NOT NULL AND msg_type NOT IN (1, 49, 10000))
+         AS share_count,
+       count(DISTINCT CAST(ts AS DATE)) AS active_days
+FROM timed WHERE ts IS NOT NULL AND remark IS NOT NULL AND remark <> ''
+GROUP BY talker_id, remark, strftime(ts, '%Y-%m')
+"""
+
+MONTHLY_ACTIVE_MEMBERS_SQL = "WITH" + _UNIQUE + """,
+v AS (SELECT talker_id, strftime(ts, '%Y-%m') AS period,
+             CASE WHEN remark <> '' THEN remark END AS member, ts
+      FROM timed WHERE ts IS NOT NULL),
+firsts AS (SELECT talker_id, member, strftime(min(ts), '%Y-%m') AS period
+           FROM v WHERE member IS NOT NULL GROUP BY talker_id, member),
+newm AS (SELECT talker_id, period, count(*) AS new_members FROM firsts
+         GROUP BY talker_id, period)
+SELECT v.talker_id, v.period, count(*) AS message_count,
+       count(DISTINCT v.member) AS active_members,
+       coalesce(any_value(newm.new_members), 0) AS new_members
+FROM v LEFT JOIN newm ON v.talker_id = newm.talker_id AND v.period = newm.period
+GROUP BY v.talker_id, v.period
+"""
+
+TOP_MEMBERS_PER_TALKER_SQL = "WITH" + _UNIQUE + """,
+c AS (SELECT talker_id, remark AS member, count(*) AS message_count FROM unique_rows
+      WHERE remark IS NOT NULL AND remark <> '' GROUP BY talker_id, remark),
+r AS (SELECT *, row_number() OVER (PARTITION BY talker_id
+                                   ORDER BY message_count DESC, member) AS rk,
+             message_count / sum(message_count) OVER (PARTITION BY talker_id) AS share
+      FROM c)
+SELECT talker_id, CAST(rk AS INTEGER) AS rank, member, message_count, share FROM r WHERE rk <= 10
+"""
+
+MESSAGE_TYPE_MIX_SQL = "WITH" + _UNIQUE + """,
+c AS (SELECT talker_id, msg_type, count(*) AS message_count FROM unique_rows
+      GROUP BY talker_id, msg_type)
+SELECT talker_id, msg_type, message_count,
+       message_count / sum(message_count) OVER (PARTITION BY talker_id) AS share
+FROM c
+"""

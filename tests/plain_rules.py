@@ -35,9 +35,12 @@ def parse_time(s):
 def unique_messages(raw: pd.DataFrame) -> pd.DataFrame:
     df = raw.copy()
     df["ts"] = df["str_time"].map(parse_time)
-    df["_bad"] = df["ts"].isna()
-    df = df.sort_values(["local_id", "_bad", "export_id"], kind="stable")
-    return df.drop_duplicates("local_id").drop(columns="_bad")
+    df["_no_ts"] = df["ts"].isna()
+    df["_no_name"] = df["remark"].isna() | (df["remark"] == "")
+    df["_no_content"] = df["content"].isna()
+    df = df.sort_values(["local_id", "_no_ts", "_no_name", "_no_content", "export_id"],
+                        kind="stable")
+    return df.drop_duplicates("local_id").drop(columns=["_no_ts", "_no_name", "_no_content"])
 
 
 def topic_messages(raw: pd.DataFrame) -> pd.DataFrame:
