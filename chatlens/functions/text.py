@@ -63,13 +63,13 @@ def mention_pattern(name: str, trailing: int = MENTION_TRAILING) -> str:
 
 
 def strip_mentions_expr(content, names_col, trailing: int = MENTION_TRAILING) -> Column:
-    """Delete '@name' plus ``trailing`` characters for each non-null, non-empty name, in list order.
+    """Delete '@name' plus ``trailing`` characters for each non-null name, in list order.
 
     ``names_col`` is an ``array<string>`` column (for example the mention list of
     the message's conversation).  Each name is applied to the text left by the
     previous ones.  Null content and a null list leave the text unchanged.
     """
-    names = F.filter(_c(names_col), lambda n: n.isNotNull() & (n != ""))
+    names = F.filter(_c(names_col), lambda n: n.isNotNull())
     suffix = "[^\\n]{" + str(trailing) + "}"
 
     def step(text, name):
