@@ -1,11 +1,12 @@
 """Cleaning: dropping messages that name members, stripping @-mentions, renaming senders.
 
 Name matching is literal: '%', '_', '.', '*' are ordinary characters, and case
-and Unicode form matter.  A conversation's names are joined to its messages on
-``talker_id`` with the substring test as a residual condition, so each message
-is only compared with the names of its own conversation.  The name table is
-broadcast when its size check passes; otherwise the join shuffles on
-``talker_id`` and adaptive execution splits a hot conversation's partition.
+and Unicode form matter.  Messages are never compared with every name of their
+conversation: names are indexed by their first characters, each text position
+looks up its own next characters in that index with an equi-join, and only the
+few names found there are compared in full.  The index is broadcast when its
+size check passes; otherwise the join shuffles on ``(talker_id, key)``, which
+spreads even a conversation with thousands of members over many tasks.
 """
 
 from __future__ import annotations
@@ -19,17 +20,80 @@ from chatlens.operators.activity import distinct_members
 from chatlens.operators.common import broadcast_if_small, ranked
 from chatlens.operators.messages import TEXT, timed
 
+# Names are indexed by their first characters, up to this many.
+NAME_KEY_LEN = 2
 
-def drop_name_mentions(msgs: DataFrame, names: DataFrame) -> DataFrame:
+
+def name_prefix_index(names: DataFrame, key_len: int = NAME_KEY_LEN) -> tuple[DataFrame, DataFrame]:
+    """Index the names of each conversation by their first characters.
+
+    Every name of a conversation gets a key of the same length: its shortest
+    name's length, at most ``key_len``.  Null and empty names are ignored.
+
+    Returns ``(index, shape)``: ``index`` is ``talker_id, _key, _name, _nlen``
+    and ``shape`` is ``_lt, _kl, _ml`` (conversation, key length, longest name),
+    one row per conversation, hinted for broadcast when its size check passes.
+    """
+    clean = (names.where(F.col("member").isNotNull() & (F.col("member") != ""))
+             .select("talker_id", F.col("member").alias("_name")).distinct()
+             .withColumn("_nlen", F.length("_name")))
+    shape = broadcast_if_small(
+        clean.groupBy(F.col("talker_id").alias("_lt"))
+        .agg(F.least(F.min("_nlen"), F.lit(key_len)).alias("_kl"), F.max("_nlen").alias("_ml")))
+    index = (clean.join(shape, F.col("talker_id") == F.col("_lt"))
+             .select("talker_id", F.substring("_name", F.lit(1), F.col("_kl")).alias("_key"),
+                     "_name", "_nlen"))
+    return index, shape
+
+
+def name_mention_ids(msgs: DataFrame, names: DataFrame, id_col: str = "local_id",
+                     key_len: int = NAME_KEY_LEN) -> DataFrame:
+    """``id_col`` of every message whose content contains a name of its conversation.
+
+    Each text position yields a window of the next characters, as many as the
+    conversation's longest name has.  The window's first characters (the
+    conversation's key length) are equi-joined with the name index on
+    ``(talker_id, key)`` and each candidate is confirmed by comparing the
+    whole name with the start of the window.  The work per message follows its
+    length times the longest name, not the number of names in the
+    conversation, and the join spreads over ``(talker_id, key)`` when the
+    index is too large to broadcast.
+    """
+    index, shape = name_prefix_index(names, key_len)
+    index = broadcast_if_small(index)
+    # One array element per character (a code point, as Spark's string
+    # functions count), computed before the join so that the window lambda
+    # below reads a column instead of re-running the extraction.
+    chars = F.regexp_extract_all(F.col("content"), F.lit("(?s)."), 0)
+    texts = (msgs.where(F.col("content").isNotNull() & (F.length("content") > 0))
+             .select(id_col, "talker_id", chars.alias("_chars"))
+             .join(shape, F.col("talker_id") == F.col("_lt"))
+             .where(F.size("_chars") >= F.col("_kl")))
+    windows = F.transform(F.sequence(F.lit(1), F.size("_chars") - F.col("_kl") + 1),
+                          lambda i: F.array_join(F.slice("_chars", i, F.col("_ml")), ""))
+    at = texts.select(id_col, "talker_id", "_kl", F.explode(windows).alias("_win"))
+    hits = (at.withColumn("_key", F.substring("_win", F.lit(1), F.col("_kl")))
+            .join(index, ["talker_id", "_key"])
+            .where(F.substring("_win", F.lit(1), F.col("_nlen")) == F.col("_name")))
+    return hits.select(id_col).distinct()
+
+
+def drop_name_mentions(msgs: DataFrame, names: DataFrame, id_col: str = "local_id") -> DataFrame:
     """Drop every message whose content contains a name of its conversation.
 
+    ``msgs`` has one row per ``id_col`` (rows with a null id are dropped);
     ``names`` has columns ``talker_id, member``; null and empty names are
-    ignored.  Null content never matches, so it is kept.
+    ignored.  Null content never matches, so it is kept.  The matching ids are found with a prefix index
+    (``name_mention_ids``) and removed with an anti-join on ``id_col``; when
+    ``msgs`` is already partitioned by ``id_col`` (as the deduplicated messages
+    are), neither side of that anti-join shuffles, and the matches, normally a
+    small set, are the hashed side.
     """
-    n = broadcast_if_small(names.where(F.col("member").isNotNull() & (F.col("member") != ""))
-                           .select(F.col("talker_id").alias("_t"), F.col("member").alias("_name")))
-    cond = (F.col("talker_id") == F.col("_t")) & F.col("content").contains(F.col("_name"))
-    return msgs.join(n, cond, "left_anti")
+    # Both sides read the same filtered messages, so their plans match and the
+    # upstream shuffle (the dedupe, for example) runs once and is reused.
+    msgs = msgs.where(F.col(id_col).isNotNull())
+    ids = name_mention_ids(msgs, names, id_col)
+    return msgs.join(ids.hint("shuffle_hash"), id_col, "left_anti")
 
 
 def topic_messages(msgs: DataFrame, raw: DataFrame) -> DataFrame:
