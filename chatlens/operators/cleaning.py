@@ -11,7 +11,7 @@ spreads even a conversation with thousands of members over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.text import strip_mentions_expr
@@ -46,32 +46,38 @@ def name_prefix_index(names: DataFrame, key_len: int = NAME_KEY_LEN) -> tuple[Da
     return index, shape
 
 
+def window_pattern(shortest, longest) -> Column:
+    """A pattern whose group 1, at every character, is the next ``shortest`` .. ``longest`` characters.
+
+    The lookahead matches nothing itself, so the matcher visits each position.
+    A window never starts on the second half of a surrogate pair, so every
+    window starts at a whole character, as Spark's string functions count.
+    """
+    return F.concat(F.lit("(?s)(?=([^\\x{DC00}-\\x{DFFF}].{"), (F.col(shortest) - 1).cast("string"),
+                    F.lit(","), (F.col(longest) - 1).cast("string"), F.lit("}))"))
+
+
 def name_mention_ids(msgs: DataFrame, names: DataFrame, id_col: str = "local_id",
                      key_len: int = NAME_KEY_LEN) -> DataFrame:
     """``id_col`` of every message whose content contains a name of its conversation.
 
-    Each text position yields a window of the next characters, as many as the
-    conversation's longest name has.  The window's first characters (the
-    conversation's key length) are equi-joined with the name index on
-    ``(talker_id, key)`` and each candidate is confirmed by comparing the
-    whole name with the start of the window.  The work per message follows its
+    One regular-expression pass over each text yields, at every position, a
+    window of the next characters, as many as the conversation's longest name
+    has.  The window's first characters (the conversation's key length) are
+    equi-joined with the name index on ``(talker_id, key)`` and each candidate
+    is confirmed by comparing the whole name with the start of the window.  The work per message follows its
     length times the longest name, not the number of names in the
     conversation, and the join spreads over ``(talker_id, key)`` when the
     index is too large to broadcast.
     """
     index, shape = name_prefix_index(names, key_len)
     index = broadcast_if_small(index)
-    # One array element per character (a code point, as Spark's string
-    # functions count), computed before the join so that the window lambda
-    # below reads a column instead of re-running the extraction.
-    chars = F.regexp_extract_all(F.col("content"), F.lit("(?s)."), 0)
     texts = (msgs.where(F.col("content").isNotNull() & (F.length("content") > 0))
-             .select(id_col, "talker_id", chars.alias("_chars"))
-             .join(shape, F.col("talker_id") == F.col("_lt"))
-             .where(F.size("_chars") >= F.col("_kl")))
-    windows = F.transform(F.sequence(F.lit(1), F.size("_chars") - F.col("_kl") + 1),
-                          lambda i: F.array_join(F.slice("_chars", i, F.col("_ml")), ""))
-    at = texts.select(id_col, "talker_id", "_kl", F.explode(windows).alias("_win"))
+             .select(id_col, "talker_id", "content")
+             .join(shape, F.col("talker_id") == F.col("_lt")))
+    at = texts.select(id_col, "talker_id", "_kl",
+                      F.explode(F.regexp_extract_all("content", window_pattern("_kl", "_ml"), 1))
+                      .alias("_win"))
     hits = (at.withColumn("_key", F.substring("_win", F.lit(1), F.col("_kl")))
             .join(index, ["talker_id", "_key"])
             .where(F.substring("_win", F.lit(1), F.col("_nlen")) == F.col("_name")))

@@ -24,9 +24,10 @@ def test_drop_name_mentions_on_built_rows(spark):
             (5, 1, "a%b_c.d*"), (6, 1, "ends with 小"), (7, 1, "😀😀 smile"),
             (8, 1, "x😀y"), (9, 2, "小明 is not in this talk"), (10, 2, "明天见"),
             (11, 2, "long"), (12, 2, "ab"), (13, 3, "anything"), (14, 1, "小小明明"),
-            (15, 2, "a"), (16, 2, "\nline\nfeeds\n"), (17, 1, "?y")]
+            (15, 2, "a"), (16, 2, "\nline\nfeeds\n"), (17, 1, "?y"), (18, 2, "😀b"),
+            (19, 2, "x?b")]
     names = [(1, "小明"), (1, "%b_"), (1, "😀 s"), (1, "😀y"), (1, None), (1, ""),
-             (2, "明"), (2, "longer than it"), (2, "ab"), (2, "ab"), (2, "s\n"),
+             (2, "明"), (2, "longer than it"), (2, "ab"), (2, "ab"), (2, "s\n"), (2, "?b"),
              (4, "unused")]
     mdf = spark.createDataFrame(msgs, "local_id long, talker_id long, content string")
     ndf = spark.createDataFrame(names, "talker_id long, member string")
