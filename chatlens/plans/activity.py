@@ -267,3 +267,119 @@ SELECT talker_id, msg_type, message_count,
        message_count / sum(message_count) OVER (PARTITION BY talker_id) AS share
 FROM c
 """
+
+# Timed messages with a sender name, the input of the per-member jobs.
+_MEMBERS = """,
+v AS (SELECT talker_id, remark AS member, msg_type, content, ts FROM timed
+      WHERE ts IS NOT NULL AND remark IS NOT NULL AND remark <> '')"""
+
+DAILY_MESSAGE_COUNTS_SQL = "WITH" + _UNIQUE + _MEMBERS + """
+SELECT talker_id, member, CAST(ts AS DATE) AS day, count(*) AS message_count
+FROM v GROUP BY talker_id, member, CAST(ts AS DATE)
+"""
+
+DISTINCT_MEMBERS_SQL = """
+SELECT DISTINCT talker_id, remark AS member FROM chat_messages
+WHERE remark IS NOT NULL AND remark <> ''
+"""
+
+MEMBER_TEXT_STATS_SQL = "WITH" + _UNIQUE + _MEMBERS + """
+SELECT talker_id, member, min(ts) AS first_ts, count(*) AS text_count
+FROM v WHERE msg_type = 1 GROUP BY talker_id, member
+"""
+
+SHARE_COUNTS_SQL = "WITH" + _UNIQUE + """
+SELECT talker_id, remark AS member, count(*) AS share_count FROM unique_rows
+WHERE remark IS NOT NULL AND remark <> ''
+  AND msg_type IS NOT NULL AND msg_type NOT IN (1, 49, 10000)
+GROUP BY talker_id, remark
+"""
+
+FIRST_MESSAGES_SQL = "WITH" + _UNIQUE + _MEMBERS + """,
+f AS (SELECT talker_id, member, min(ts) AS first_ts FROM v WHERE msg_type = 1
+      GROUP BY talker_id, member)
+SELECT f.talker_id, f.member, f.first_ts, max(v.content) AS first_content
+FROM f JOIN v ON v.talker_id = f.talker_id AND v.member = f.member
+  AND v.ts = f.first_ts AND v.msg_type = 1
+GROUP BY f.talker_id, f.member, f.first_ts
+"""
+
+BUSIEST_DAYS_SQL = "WITH" + _UNIQUE + _MEMBERS + """,
+d AS (SELECT talker_id, member, CAST(ts AS DATE) AS day, count(*) AS n FROM v
+      GROUP BY talker_id, member, CAST(ts AS DATE))
+SELECT talker_id, member, day AS busiest_day, n AS message_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY talker_id, member ORDER BY n DESC, day) AS rk
+  FROM d) WHERE rk = 1
+"""
+
+EARLIEST_CLOCK_TIMES_SQL = "WITH" + _UNIQUE + _MEMBERS + """
+SELECT talker_id, member, min(strftime(ts, '%H:%M:%S')) AS clock_time
+FROM v GROUP BY talker_id, member
+"""
+
+LATEST_NIGHT_TIMES_SQL = "WITH" + _UNIQUE + _MEMBERS + """,
+c AS (SELECT talker_id, member, strftime(ts, '%H:%M:%S') AS c FROM v)
+SELECT talker_id, member,
+       coalesce(max(c) FILTER (WHERE c <= '06:00:00'), max(c)) AS clock_time
+FROM c GROUP BY talker_id, member
+"""
+
+MEMBER_CLOCK_TIMES_SQL = "WITH" + _UNIQUE + _MEMBERS + """
+SELECT DISTINCT talker_id, member, strftime(ts, '%H:%M:%S') AS clock_time FROM v
+"""
+
+DAILY_ACTIVE_MEMBERS_SQL = "WITH" + _UNIQUE + """
+SELECT talker_id, CAST(ts AS DATE) AS day, count(*) AS message_count,
+       count(DISTINCT CASE WHEN remark <> '' THEN remark END) AS active_members
+FROM timed WHERE ts IS NOT NULL GROUP BY talker_id, CAST(ts AS DATE)
+"""
+
+MEMBER_ACTIVITY_SPAN_SQL = "WITH" + _UNIQUE + _MEMBERS + """
+SELECT talker_id, member, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT CAST(ts AS DATE)) AS active_days, count(*) AS message_count
+FROM v GROUP BY talker_id, member
+"""
+
+NIGHT_OWL_RANKING_SQL = "WITH" + _UNIQUE + _MEMBERS + """,
+c AS (SELECT talker_id, member,
+             count(*) FILTER (WHERE strftime(ts, '%H:%M:%S') <= '06:00:00') AS night_count,
+             count(*) AS message_count
+      FROM v GROUP BY talker_id, member)
+SELECT talker_id, CAST(rk AS INTEGER) AS rank, member, night_count, message_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY talker_id ORDER BY night_count DESC, member) AS rk
+  FROM c WHERE night_count > 0) WHERE rk <= 10
+"""
+
+HOURLY_ACTIVITY_HEATMAP_SQL = "WITH" + _UNIQUE + """
+SELECT talker_id, CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
+       count(*) AS message_count
+FROM timed WHERE ts IS NOT NULL GROUP BY talker_id, isodow(ts), hour(ts)
+"""
+
+MESSAGE_LENGTH_STATS_SQL = "WITH" + _UNIQUE + """
+SELECT talker_id, remark AS member, count(*) AS text_count,
+       CAST(sum(length(content)) AS BIGINT) AS total_length,
+       CAST(max(length(content)) AS BIGINT) AS max_length,
+       sum(length(content)) / count(*) AS avg_length
+FROM unique_rows
+WHERE msg_type = 1 AND content IS NOT NULL AND remark IS NOT NULL AND remark <> ''
+GROUP BY talker_id, remark
+"""
+
+MEMBERS_ACROSS_TALKERS_SQL = "WITH" + _UNIQUE + """
+SELECT remark AS member, count(DISTINCT talker_id) AS talker_count, count(*) AS message_count
+FROM unique_rows WHERE remark IS NOT NULL AND remark <> ''
+GROUP BY remark HAVING count(DISTINCT talker_id) >= 2
+"""
+
+MEMBER_LONGEST_SILENCE_SQL = "WITH" + _UNIQUE + _MEMBERS + """,
+d AS (SELECT DISTINCT talker_id, member, ts FROM v),
+g AS (SELECT talker_id, member, ts,
+             lag(ts) OVER (PARTITION BY talker_id, member ORDER BY ts) AS prev FROM d),
+r AS (SELECT talker_id, member, date_diff('second', prev, ts) AS gap_seconds,
+             prev AS gap_start, ts AS gap_end,
+             row_number() OVER (PARTITION BY talker_id, member
+                                ORDER BY date_diff('second', prev, ts) DESC, prev) AS rk
+      FROM g WHERE prev IS NOT NULL)
+SELECT talker_id, member, gap_seconds, gap_start, gap_end FROM r WHERE rk = 1
+"""
