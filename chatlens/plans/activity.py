@@ -168,9 +168,9 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in {
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
-# jobs above, used to check them.  ``_UNIQUE`` is one row per message and
+# jobs above, used to check them.  ``UNIQUE_CTE`` is one row per message and
 # ``_TIMED`` adds the strictly parsed time.
-_UNIQUE = """
+UNIQUE_CTE = """
 parsed AS (
   SELECT *, CASE WHEN regexp_full_match(str_time,
       '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
@@ -184,7 +184,7 @@ timed AS (
     FROM parsed) WHERE rn = 1),
 unique_rows AS (SELECT * EXCLUDE (ts) FROM timed)"""
 
-MEMBER_REPORT_SQL = "WITH" + _UNIQUE + """,
+MEMBER_REPORT_SQL = "WITH" + UNIQUE_CTE + """,
 v AS (SELECT talker_id, remark AS member, msg_type, content, ts FROM timed
       WHERE ts IS NOT NULL AND remark IS NOT NULL AND remark <> ''),
 texts AS (SELECT talker_id, member, min(ts) AS first_ts, count(*) AS text_count
@@ -212,7 +212,7 @@ FROM texts t JOIN firsts f USING (talker_id, member) JOIN busy b USING (talker_i
 JOIN per p USING (talker_id, member)
 """
 
-RECALL_LEADERBOARD_SQL = "WITH" + _UNIQUE + """,
+RECALL_LEADERBOARD_SQL = "WITH" + UNIQUE_CTE + """,
 n AS (SELECT talker_id,
              CASE WHEN content IS NULL THEN NULL
                   ELSE regexp_extract(content, '"[^"]+"', 0) END AS name
@@ -224,7 +224,7 @@ SELECT talker_id, name, notice_count,
 FROM c
 """
 
-MEMBER_MONTHLY_ACTIVITY_SQL = "WITH" + _UNIQUE + """
+MEMBER_MONTHLY_ACTIVITY_SQL = "WITH" + UNIQUE_CTE + """
 SELECT talker_id, remark AS member, strftime(ts, '%Y-%m') AS period,
        count(*) AS message_count,
        count(*) FILTER (WHERE msg_type = 1) AS text_count,
@@ -235,7 +235,7 @@ FROM timed WHERE ts IS NOT NULL AND remark IS NOT NULL AND remark <> ''
 GROUP BY talker_id, remark, strftime(ts, '%Y-%m')
 """
 
-MONTHLY_ACTIVE_MEMBERS_SQL = "WITH" + _UNIQUE + """,
+MONTHLY_ACTIVE_MEMBERS_SQL = "WITH" + UNIQUE_CTE + """,
 v AS (SELECT talker_id, strftime(ts, '%Y-%m') AS period,
              CASE WHEN remark <> '' THEN remark END AS member, ts
       FROM timed WHERE ts IS NOT NULL),
@@ -250,7 +250,7 @@ FROM v LEFT JOIN newm ON v.talker_id = newm.talker_id AND v.period = newm.period
 GROUP BY v.talker_id, v.period
 """
 
-TOP_MEMBERS_PER_TALKER_SQL = "WITH" + _UNIQUE + """,
+TOP_MEMBERS_PER_TALKER_SQL = "WITH" + UNIQUE_CTE + """,
 c AS (SELECT talker_id, remark AS member, count(*) AS message_count FROM unique_rows
       WHERE remark IS NOT NULL AND remark <> '' GROUP BY talker_id, remark),
 r AS (SELECT *, row_number() OVER (PARTITION BY talker_id
@@ -260,7 +260,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY talker_id
 SELECT talker_id, CAST(rk AS INTEGER) AS rank, member, message_count, share FROM r WHERE rk <= 10
 """
 
-MESSAGE_TYPE_MIX_SQL = "WITH" + _UNIQUE + """,
+MESSAGE_TYPE_MIX_SQL = "WITH" + UNIQUE_CTE + """,
 c AS (SELECT talker_id, msg_type, count(*) AS message_count FROM unique_rows
       GROUP BY talker_id, msg_type)
 SELECT talker_id, msg_type, message_count,
@@ -273,7 +273,7 @@ _MEMBERS = """,
 v AS (SELECT talker_id, remark AS member, msg_type, content, ts FROM timed
       WHERE ts IS NOT NULL AND remark IS NOT NULL AND remark <> '')"""
 
-DAILY_MESSAGE_COUNTS_SQL = "WITH" + _UNIQUE + _MEMBERS + """
+DAILY_MESSAGE_COUNTS_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """
 SELECT talker_id, member, CAST(ts AS DATE) AS day, count(*) AS message_count
 FROM v GROUP BY talker_id, member, CAST(ts AS DATE)
 """
@@ -283,19 +283,19 @@ SELECT DISTINCT talker_id, remark AS member FROM chat_messages
 WHERE remark IS NOT NULL AND remark <> ''
 """
 
-MEMBER_TEXT_STATS_SQL = "WITH" + _UNIQUE + _MEMBERS + """
+MEMBER_TEXT_STATS_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """
 SELECT talker_id, member, min(ts) AS first_ts, count(*) AS text_count
 FROM v WHERE msg_type = 1 GROUP BY talker_id, member
 """
 
-SHARE_COUNTS_SQL = "WITH" + _UNIQUE + """
+SHARE_COUNTS_SQL = "WITH" + UNIQUE_CTE + """
 SELECT talker_id, remark AS member, count(*) AS share_count FROM unique_rows
 WHERE remark IS NOT NULL AND remark <> ''
   AND msg_type IS NOT NULL AND msg_type NOT IN (1, 49, 10000)
 GROUP BY talker_id, remark
 """
 
-FIRST_MESSAGES_SQL = "WITH" + _UNIQUE + _MEMBERS + """,
+FIRST_MESSAGES_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
 f AS (SELECT talker_id, member, min(ts) AS first_ts FROM v WHERE msg_type = 1
       GROUP BY talker_id, member)
 SELECT f.talker_id, f.member, f.first_ts, max(v.content) AS first_content
@@ -304,7 +304,7 @@ FROM f JOIN v ON v.talker_id = f.talker_id AND v.member = f.member
 GROUP BY f.talker_id, f.member, f.first_ts
 """
 
-BUSIEST_DAYS_SQL = "WITH" + _UNIQUE + _MEMBERS + """,
+BUSIEST_DAYS_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
 d AS (SELECT talker_id, member, CAST(ts AS DATE) AS day, count(*) AS n FROM v
       GROUP BY talker_id, member, CAST(ts AS DATE))
 SELECT talker_id, member, day AS busiest_day, n AS message_count FROM (
@@ -312,35 +312,35 @@ SELECT talker_id, member, day AS busiest_day, n AS message_count FROM (
   FROM d) WHERE rk = 1
 """
 
-EARLIEST_CLOCK_TIMES_SQL = "WITH" + _UNIQUE + _MEMBERS + """
+EARLIEST_CLOCK_TIMES_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """
 SELECT talker_id, member, min(strftime(ts, '%H:%M:%S')) AS clock_time
 FROM v GROUP BY talker_id, member
 """
 
-LATEST_NIGHT_TIMES_SQL = "WITH" + _UNIQUE + _MEMBERS + """,
+LATEST_NIGHT_TIMES_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
 c AS (SELECT talker_id, member, strftime(ts, '%H:%M:%S') AS c FROM v)
 SELECT talker_id, member,
        coalesce(max(c) FILTER (WHERE c <= '06:00:00'), max(c)) AS clock_time
 FROM c GROUP BY talker_id, member
 """
 
-MEMBER_CLOCK_TIMES_SQL = "WITH" + _UNIQUE + _MEMBERS + """
+MEMBER_CLOCK_TIMES_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """
 SELECT DISTINCT talker_id, member, strftime(ts, '%H:%M:%S') AS clock_time FROM v
 """
 
-DAILY_ACTIVE_MEMBERS_SQL = "WITH" + _UNIQUE + """
+DAILY_ACTIVE_MEMBERS_SQL = "WITH" + UNIQUE_CTE + """
 SELECT talker_id, CAST(ts AS DATE) AS day, count(*) AS message_count,
        count(DISTINCT CASE WHEN remark <> '' THEN remark END) AS active_members
 FROM timed WHERE ts IS NOT NULL GROUP BY talker_id, CAST(ts AS DATE)
 """
 
-MEMBER_ACTIVITY_SPAN_SQL = "WITH" + _UNIQUE + _MEMBERS + """
+MEMBER_ACTIVITY_SPAN_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """
 SELECT talker_id, member, min(ts) AS first_ts, max(ts) AS last_ts,
        count(DISTINCT CAST(ts AS DATE)) AS active_days, count(*) AS message_count
 FROM v GROUP BY talker_id, member
 """
 
-NIGHT_OWL_RANKING_SQL = "WITH" + _UNIQUE + _MEMBERS + """,
+NIGHT_OWL_RANKING_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
 c AS (SELECT talker_id, member,
              count(*) FILTER (WHERE strftime(ts, '%H:%M:%S') <= '06:00:00') AS night_count,
              count(*) AS message_count
@@ -350,13 +350,13 @@ SELECT talker_id, CAST(rk AS INTEGER) AS rank, member, night_count, message_coun
   FROM c WHERE night_count > 0) WHERE rk <= 10
 """
 
-HOURLY_ACTIVITY_HEATMAP_SQL = "WITH" + _UNIQUE + """
+HOURLY_ACTIVITY_HEATMAP_SQL = "WITH" + UNIQUE_CTE + """
 SELECT talker_id, CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
        count(*) AS message_count
 FROM timed WHERE ts IS NOT NULL GROUP BY talker_id, isodow(ts), hour(ts)
 """
 
-MESSAGE_LENGTH_STATS_SQL = "WITH" + _UNIQUE + """
+MESSAGE_LENGTH_STATS_SQL = "WITH" + UNIQUE_CTE + """
 SELECT talker_id, remark AS member, count(*) AS text_count,
        CAST(sum(length(content)) AS BIGINT) AS total_length,
        CAST(max(length(content)) AS BIGINT) AS max_length,
@@ -366,13 +366,13 @@ WHERE msg_type = 1 AND content IS NOT NULL AND remark IS NOT NULL AND remark <>
 GROUP BY talker_id, remark
 """
 
-MEMBERS_ACROSS_TALKERS_SQL = "WITH" + _UNIQUE + """
+MEMBERS_ACROSS_TALKERS_SQL = "WITH" + UNIQUE_CTE + """
 SELECT remark AS member, count(DISTINCT talker_id) AS talker_count, count(*) AS message_count
 FROM unique_rows WHERE remark IS NOT NULL AND remark <> ''
 GROUP BY remark HAVING count(DISTINCT talker_id) >= 2
 """
 
-MEMBER_LONGEST_SILENCE_SQL = "WITH" + _UNIQUE + _MEMBERS + """,
+MEMBER_LONGEST_SILENCE_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
 d AS (SELECT DISTINCT talker_id, member, ts FROM v),
 g AS (SELECT talker_id, member, ts,
              lag(ts) OVER (PARTITION BY talker_id, member ORDER BY ts) AS prev FROM d),
@@ -383,3 +383,80 @@ r AS (SELECT talker_id, member, date_diff('second', prev, ts) AS gap_seconds,
       FROM g WHERE prev IS NOT NULL)
 SELECT talker_id, member, gap_seconds, gap_start, gap_end FROM r WHERE rk = 1
 """
+
+RECALL_COUNTS_BY_MARKER_SQL = "WITH" + UNIQUE_CTE + """
+SELECT talker_id, regexp_extract(content, '"[^"]+"', 0) AS name, count(*) AS recall_count
+FROM unique_rows WHERE msg_type = 10000 AND contains(content, '撤回')
+GROUP BY talker_id, regexp_extract(content, '"[^"]+"', 0)
+"""
+
+PAT_PAIRS_SQL = "WITH" + UNIQUE_CTE + """,
+p AS (SELECT talker_id, content FROM unique_rows
+      WHERE msg_type = 10000 AND regexp_full_match(content, '"[^"]+" 拍了拍 "[^"]+"'))
+SELECT talker_id, regexp_extract(content, '^"([^"]+)"', 1) AS patter,
+       regexp_extract(content, '"([^"]+)"$', 1) AS patted, count(*) AS pat_count
+FROM p GROUP BY ALL
+"""
+
+INVITE_EDGES_SQL = "WITH" + UNIQUE_CTE + """,
+p AS (SELECT talker_id, content, ts FROM timed
+      WHERE msg_type = 10000 AND regexp_full_match(content, '"[^"]+"邀请"[^"]+"加入了群聊'))
+SELECT talker_id, regexp_extract(content, '^"([^"]+)"', 1) AS inviter,
+       regexp_extract(content, '邀请"([^"]+)"加入了群聊$', 1) AS invitee,
+       count(*) AS invite_count, min(ts) AS first_ts
+FROM p GROUP BY ALL
+"""
+
+RECALL_RATE_BY_MEMBER_SQL = "WITH" + UNIQUE_CTE + """,
+s AS (SELECT talker_id, remark AS member, count(*) AS message_count FROM unique_rows
+      WHERE remark IS NOT NULL AND remark <> '' AND msg_type NOT IN (10000, 10002)
+      GROUP BY talker_id, remark),
+r AS (SELECT talker_id, regexp_extract(content, '"([^"]+)"', 1) AS member,
+             count(*) AS recall_count
+      FROM unique_rows WHERE msg_type = 10000 AND contains(content, '撤回') GROUP BY ALL)
+SELECT s.talker_id, s.member, s.message_count, coalesce(r.recall_count, 0) AS recall_count,
+       coalesce(r.recall_count, 0) / (s.message_count + coalesce(r.recall_count, 0)) AS rate
+FROM s LEFT JOIN r ON s.talker_id = r.talker_id AND s.member = r.member
+"""
+
+SHARED_LINK_HOSTS_SQL = "WITH" + UNIQUE_CTE + """,
+u AS (SELECT talker_id, remark, regexp_extract(content, '(?s)<url>(.*?)</url>', 1) AS url
+      FROM unique_rows
+      WHERE msg_type = 49 AND content IS NOT NULL
+        AND regexp_matches(content, '(?s)<url>.*?</url>')),
+h AS (SELECT talker_id, remark, lower(regexp_extract(url, '(?i)^https?://([^/:?#]*)', 1)) AS host
+      FROM u WHERE regexp_matches(url, '(?i)^https?://'))
+SELECT talker_id, host, count(*) AS share_count,
+       count(DISTINCT CASE WHEN remark <> '' THEN remark END) AS sharers
+FROM h GROUP BY talker_id, host
+"""
+
+RENAME_MEMBERS_SQL = "WITH" + UNIQUE_CTE + """,
+c AS (SELECT talker_id, remark, count(*) AS message_count FROM unique_rows
+      WHERE remark IS NOT NULL AND remark <> '' GROUP BY talker_id, remark),
+m AS (SELECT DISTINCT talker_id, old_name, new_name FROM member_renames)
+SELECT c.talker_id, c.remark, coalesce(m.new_name, c.remark) AS member, c.message_count
+FROM c LEFT JOIN m ON c.talker_id = m.talker_id AND c.remark = m.old_name
+"""
+
+TALKER_OVERVIEW_SQL = "WITH" + UNIQUE_CTE + """,
+e AS (SELECT talker_id, count(*) AS n FROM chat_exports GROUP BY talker_id),
+s AS (SELECT talker_id, count(*) AS message_count,
+             count(*) FILTER (WHERE msg_type = 1) AS text_count,
+             count(DISTINCT CASE WHEN remark <> '' THEN remark END) AS member_count
+      FROM unique_rows GROUP BY talker_id),
+t AS (SELECT talker_id, min(ts) AS first_ts, max(ts) AS last_ts FROM parsed GROUP BY talker_id)
+SELECT k.talker_id, k.kind, k.talker_name, coalesce(e.n, 0) AS export_count,
+       coalesce(s.message_count, 0) AS message_count, coalesce(s.text_count, 0) AS text_count,
+       coalesce(s.member_count, 0) AS member_count, t.first_ts, t.last_ts
+FROM talkers k LEFT JOIN e ON k.talker_id = e.talker_id
+LEFT JOIN s ON k.talker_id = s.talker_id LEFT JOIN t ON k.talker_id = t.talker_id
+"""
+
+MEMBER_RETENTION_COHORTS_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
+mm AS (SELECT DISTINCT talker_id, member, year(ts) * 12 + month(ts) - 1 AS mi FROM v),
+c AS (SELECT *, min(mi) OVER (PARTITION BY talker_id, member) AS cmi FROM mm)
+SELECT talker_id, printf('%04d-%02d', cmi // 12, cmi % 12 + 1) AS cohort,
+       CAST(mi - cmi AS INTEGER) AS months_since, count(*) AS members
+FROM c GROUP BY ALL
+"""
