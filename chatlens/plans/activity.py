@@ -184,7 +184,9 @@ timed AS (
     FROM parsed) WHERE rn = 1),
 unique_rows AS (SELECT * EXCLUDE (ts) FROM timed)"""
 
-MEMBER_REPORT_SQL = "WITH" + UNIQUE_CTE + """,
+def _member_report_sql(day: str) -> str:
+    """The member report with each message's day given by the SQL expression ``day``."""
+    return "WITH" + UNIQUE_CTE + """,
 v AS (SELECT talker_id, remark AS member, msg_type, content, ts FROM timed
       WHERE ts IS NOT NULL AND remark IS NOT NULL AND remark <> ''),
 texts AS (SELECT talker_id, member, min(ts) AS first_ts, count(*) AS text_count
@@ -192,8 +194,8 @@ texts AS (SELECT talker_id, member, min(ts) AS first_ts, count(*) AS text_count
 firsts AS (SELECT v.talker_id, v.member, max(v.content) AS first_content
            FROM v JOIN texts ON v.talker_id = texts.talker_id AND v.member = texts.member
            WHERE v.msg_type = 1 AND v.ts = texts.first_ts GROUP BY v.talker_id, v.member),
-days AS (SELECT talker_id, member, CAST(ts AS DATE) AS d, count(*) AS n
-         FROM v GROUP BY talker_id, member, CAST(ts AS DATE)),
+days AS (SELECT talker_id, member, """ + day + """ AS d, count(*) AS n
+         FROM v GROUP BY talker_id, member, """ + day + """),
 busy AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY talker_id, member
                                                      ORDER BY n DESC, d) AS rn FROM days)
          WHERE rn = 1),
@@ -212,6 +214,12 @@ FROM texts t JOIN firsts f USING (talker_id, member) JOIN busy b USING (talker_i
 JOIN per p USING (talker_id, member)
 """
 
+
+MEMBER_REPORT_SQL = _member_report_sql("CAST(ts AS DATE)")
+
+MEMBER_REPORT_NIGHT_SHIFTED_SQL = _member_report_sql(
+    "CAST(CASE WHEN strftime(ts, '%H:%M:%S') <= '06:00:00' THEN ts - INTERVAL 1 DAY ELSE ts END AS DATE)")
+
 RECALL_LEADERBOARD_SQL = "WITH" + UNIQUE_CTE + """,
 n AS (SELECT talker_id,
              CASE WHEN content IS NULL THEN NULL
@@ -269,11 +277,11 @@ FROM c
 """
 
 # Timed messages with a sender name, the input of the per-member jobs.
-_MEMBERS = """,
+MEMBERS_CTE = """,
 v AS (SELECT talker_id, remark AS member, msg_type, content, ts FROM timed
       WHERE ts IS NOT NULL AND remark IS NOT NULL AND remark <> '')"""
 
-DAILY_MESSAGE_COUNTS_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """
+DAILY_MESSAGE_COUNTS_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """
 SELECT talker_id, member, CAST(ts AS DATE) AS day, count(*) AS message_count
 FROM v GROUP BY talker_id, member, CAST(ts AS DATE)
 """
@@ -283,7 +291,7 @@ SELECT DISTINCT talker_id, remark AS member FROM chat_messages
 WHERE remark IS NOT NULL AND remark <> ''
 """
 
-MEMBER_TEXT_STATS_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """
+MEMBER_TEXT_STATS_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """
 SELECT talker_id, member, min(ts) AS first_ts, count(*) AS text_count
 FROM v WHERE msg_type = 1 GROUP BY talker_id, member
 """
@@ -295,7 +303,7 @@ WHERE remark IS NOT NULL AND remark <> ''
 GROUP BY talker_id, remark
 """
 
-FIRST_MESSAGES_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
+FIRST_MESSAGES_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """,
 f AS (SELECT talker_id, member, min(ts) AS first_ts FROM v WHERE msg_type = 1
       GROUP BY talker_id, member)
 SELECT f.talker_id, f.member, f.first_ts, max(v.content) AS first_content
@@ -304,7 +312,7 @@ FROM f JOIN v ON v.talker_id = f.talker_id AND v.member = f.member
 GROUP BY f.talker_id, f.member, f.first_ts
 """
 
-BUSIEST_DAYS_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
+BUSIEST_DAYS_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """,
 d AS (SELECT talker_id, member, CAST(ts AS DATE) AS day, count(*) AS n FROM v
       GROUP BY talker_id, member, CAST(ts AS DATE))
 SELECT talker_id, member, day AS busiest_day, n AS message_count FROM (
@@ -312,19 +320,19 @@ SELECT talker_id, member, day AS busiest_day, n AS message_count FROM (
   FROM d) WHERE rk = 1
 """
 
-EARLIEST_CLOCK_TIMES_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """
+EARLIEST_CLOCK_TIMES_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """
 SELECT talker_id, member, min(strftime(ts, '%H:%M:%S')) AS clock_time
 FROM v GROUP BY talker_id, member
 """
 
-LATEST_NIGHT_TIMES_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
+LATEST_NIGHT_TIMES_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """,
 c AS (SELECT talker_id, member, strftime(ts, '%H:%M:%S') AS c FROM v)
 SELECT talker_id, member,
        coalesce(max(c) FILTER (WHERE c <= '06:00:00'), max(c)) AS clock_time
 FROM c GROUP BY talker_id, member
 """
 
-MEMBER_CLOCK_TIMES_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """
+MEMBER_CLOCK_TIMES_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """
 SELECT DISTINCT talker_id, member, strftime(ts, '%H:%M:%S') AS clock_time FROM v
 """
 
@@ -334,13 +342,13 @@ SELECT talker_id, CAST(ts AS DATE) AS day, count(*) AS message_count,
 FROM timed WHERE ts IS NOT NULL GROUP BY talker_id, CAST(ts AS DATE)
 """
 
-MEMBER_ACTIVITY_SPAN_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """
+MEMBER_ACTIVITY_SPAN_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """
 SELECT talker_id, member, min(ts) AS first_ts, max(ts) AS last_ts,
        count(DISTINCT CAST(ts AS DATE)) AS active_days, count(*) AS message_count
 FROM v GROUP BY talker_id, member
 """
 
-NIGHT_OWL_RANKING_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
+NIGHT_OWL_RANKING_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """,
 c AS (SELECT talker_id, member,
              count(*) FILTER (WHERE strftime(ts, '%H:%M:%S') <= '06:00:00') AS night_count,
              count(*) AS message_count
@@ -372,7 +380,7 @@ FROM unique_rows WHERE remark IS NOT NULL AND remark <> ''
 GROUP BY remark HAVING count(DISTINCT talker_id) >= 2
 """
 
-MEMBER_LONGEST_SILENCE_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
+MEMBER_LONGEST_SILENCE_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """,
 d AS (SELECT DISTINCT talker_id, member, ts FROM v),
 g AS (SELECT talker_id, member, ts,
              lag(ts) OVER (PARTITION BY talker_id, member ORDER BY ts) AS prev FROM d),
@@ -453,7 +461,7 @@ FROM talkers k LEFT JOIN e ON k.talker_id = e.talker_id
 LEFT JOIN s ON k.talker_id = s.talker_id LEFT JOIN t ON k.talker_id = t.talker_id
 """
 
-MEMBER_RETENTION_COHORTS_SQL = "WITH" + UNIQUE_CTE + _MEMBERS + """,
+MEMBER_RETENTION_COHORTS_SQL = "WITH" + UNIQUE_CTE + MEMBERS_CTE + """,
 mm AS (SELECT DISTINCT talker_id, member, year(ts) * 12 + month(ts) - 1 AS mi FROM v),
 c AS (SELECT *, min(mi) OVER (PARTITION BY talker_id, member) AS cmi FROM mm)
 SELECT talker_id, printf('%04d-%02d', cmi // 12, cmi % 12 + 1) AS cohort,
