@@ -10,7 +10,7 @@ conversations are.  Later aggregations on other keys add their own shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.timefmt import strict_timestamp
@@ -54,6 +54,21 @@ def timed(df: DataFrame) -> DataFrame:
     return df.where(F.col("ts").isNotNull())
 
 
+def in_time_window(df: DataFrame, after=None, until=None, col: str = "ts") -> DataFrame:
+    """Rows with ``after < col <= until``; either bound may be left out.
+
+    Splicing two exports keeps the newer one's rows after a cutoff and the
+    older one's up to and including it.  A null time passes no bound, so it
+    is dropped whenever a bound is given.
+    """
+    out = df
+    if after is not None:
+        out = out.where(F.col(col) > (after if isinstance(after, Column) else F.lit(after)))
+    if until is not None:
+        out = out.where(F.col(col) <= (until if isinstance(until, Column) else F.lit(until)))
+    return out
+
+
 def named(df: DataFrame, col: str = "remark") -> DataFrame:
     """Rows with a sender name: not null and not '', compared exactly (no trimming)."""
     return df.where(F.col(col).isNotNull() & (F.col(col) != ""))

@@ -29,6 +29,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read messages registered in the session catalog (for example ``db.chats``).
+
+    The table must have the ``chat_messages`` columns; filters and column
+    pruning reach its storage as for a path.
+    """
+    return spark.table(name)
+
+
 @dataclass
 class ChatTables:
     """Lazy handles on the tables under one base folder."""

@@ -47,3 +47,20 @@ def test_drop_name_mentions_on_odd_tables(spark, odd_dir):
     pairs = [(int(t), n if isinstance(n, str) else None)
              for t, n in zip(pn["talker_id"], pn["member"])]
     assert got == _brute(rows, pairs)
+
+
+def test_time_window_and_catalog_table(spark):
+    import datetime as dt
+
+    from chatlens.operators.messages import in_time_window
+    from chatlens.sources.tables import read_catalog_table
+
+    t = dt.datetime
+    rows = [(1, t(2024, 1, 1, 0, 0)), (2, t(2024, 1, 2, 0, 0)), (3, None), (4, t(2024, 1, 3, 0, 0))]
+    df = spark.createDataFrame(rows, "local_id long, ts timestamp_ntz")
+    cut = t(2024, 1, 2, 0, 0)
+    assert {r[0] for r in in_time_window(df, after=cut).collect()} == {4}
+    assert {r[0] for r in in_time_window(df, until=cut).collect()} == {1, 2}
+    assert {r[0] for r in in_time_window(df).collect()} == {1, 2, 3, 4}
+    df.createOrReplaceTempView("window_rows")
+    assert read_catalog_table(spark, "window_rows").count() == 4
