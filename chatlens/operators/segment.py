@@ -99,10 +99,13 @@ def make_splitter(freqs: dict, total: int, max_len: int, cache_size: int = RUN_C
     split of ``run[i:]``.  First-word lengths are tried from short to long and
     a longer word takes over when it scores at least as well, which gives the
     longer first word on equal sums; the rest of the sequence is the best
-    split of the remainder, which carries the same rule onward.
+    split of the remainder, which carries the same rule onward.  Lengths stop
+    growing once the substring is no prefix of any dictionary word, so the
+    work per position follows the dictionary's prefixes, not ``max_len``.
     """
     log_total = math.log(total) if total > 0 else 0.0
     logp = {w: math.log(f) - log_total for w, f in freqs.items() if f > 0}
+    prefixes = {w[:k] for w in logp for k in range(2, len(w))}
     single_unknown = -log_total
     cache: OrderedDict = OrderedDict()
 
@@ -118,8 +121,11 @@ def make_splitter(freqs: dict, total: int, max_len: int, cache_size: int = RUN_C
             top = logp.get(run[i], single_unknown) + best[i + 1]
             top_len = 1
             for length in range(2, min(max_len, n - i) + 1):
-                lp = logp.get(run[i:i + length])
+                piece = run[i:i + length]
+                lp = logp.get(piece)
                 if lp is None:
+                    if piece not in prefixes:
+                        break
                     continue
                 s = lp + best[i + length]
                 if s > top - SCORE_TOLERANCE:
