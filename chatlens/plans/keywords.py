@@ -84,6 +84,16 @@ def rising_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     return kw.rising_keywords(period_word_frequencies(spark, base_dir))
 
 
+def keyword_trends_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keywords whose weekly count at least doubles from the week before (at least 5 uses).
+
+    The weekly counterpart of ``rising_keywords``: a new topic often lives for
+    a week or two and disappears inside a monthly count.
+    """
+    weekly = kw.period_word_frequencies(occurrences(spark, base_dir), "week")
+    return kw.rising_keywords(weekly, grain="week")
+
+
 def keyword_first_use(spark: SparkSession, base_dir: str) -> DataFrame:
     return kw.keyword_first_use(occurrences(spark, base_dir))
 
