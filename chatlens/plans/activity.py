@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from chatlens.operators import activity as act
 from chatlens.operators import notices as nt
 from chatlens.operators.messages import as_members, timed, timed_members, unique_messages
-from chatlens.sources.csv import sink_csv
+from chatlens.session import new_work_dir
+from chatlens.sources.csv import read_written_csv, sink_csv
 from chatlens.sources.tables import read_table
 
 # The fixed date tenure is measured to in the reports, so results are reproducible.
@@ -68,6 +69,19 @@ def write_member_report(spark: SparkSession, base_dir: str, out_dir: str) -> Non
     sink_csv(member_report(spark, base_dir), out_dir)
 
 
+def member_report_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The member report written as CSV and read back, to check the file sink.
+
+    The report goes to a fresh folder under the session's checkpoint folder
+    and is read back with its own schema; the result equals
+    ``member_report`` row for row, nulls and empty strings kept apart.
+    """
+    report = member_report(spark, base_dir)
+    path = new_work_dir(spark, "member-report-csv")
+    sink_csv(report, path)
+    return read_written_csv(spark, path, report.schema)
+
+
 def distinct_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return act.distinct_members(_raw(spark, base_dir))
 
