@@ -112,3 +112,11 @@ def stopword_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 def stopword_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyword stop set ('keywords') and the word-cloud stop set ('cloud')."""
     return kw.stop_sets(read_table(spark, base_dir, "stop_words"))
+
+
+# Reference SQL (DuckDB) for stopword_set, used to test the job.
+STOPWORD_SET_SQL = """
+SELECT 'keywords' AS set_name, word FROM stop_words WHERE list_name = 'base'
+UNION
+SELECT 'cloud' AS set_name, word FROM stop_words WHERE list_name IN ('base', 'cloud_extra')
+"""
