@@ -12,6 +12,7 @@ pieces, so no task ever sorts all pieces of one length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -30,7 +31,7 @@ MAX_TOKENS = 1024
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces of one length are ranked in buckets of about this many rows.
-ROWS_PER_BUCKET = 2000
+ROWS_PER_BUCKET = 500
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -39,20 +40,21 @@ PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens
 def _encoder(tokenizer_path: str):
     """The byte-level BPE of a tokenizer file, run by the faster of the two BPE engines.
 
-    The vocabulary is read from the file; ids are the merge ranks, so both
-    engines give the same ids (the tests compare them).  Strings of special
-    tokens inside a text are ordinary text.
+    The vocabulary is read straight from the file, without building the slower
+    engine's tables in every worker.  Ids are the merge ranks, so both engines
+    give the same ids (the tests compare them).  Strings of special tokens
+    inside a text are ordinary text.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    with open(tokenizer_path, encoding="utf-8") as file:
+        stored = json.load(file)
+    special = {token["content"] for token in stored["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i
-             for token, i in tokenizer.get_vocab().items() if token not in special}
+             for token, i in stored["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                              special_tokens={})
 
