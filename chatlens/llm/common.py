@@ -12,6 +12,7 @@ from chatlens.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space (tab to carriage return, and space).
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BATCH_ROWS = 2000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -27,6 +28,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same frame, after bounding the Arrow batches in which its session hands rows to Python.
+
+    Texts run from a word to megabytes, so the default of 10,000 rows a batch
+    would cost each worker, and the executor beside it, hundreds of megabytes.
+    """
+    conf = texts.sparkSession.conf
+    if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return texts
+
+
 def read(spark, base_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
     return spark.read.parquet(table_path(base_dir, name))

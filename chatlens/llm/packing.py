@@ -25,13 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatlens.llm.common import read, saved
+from chatlens.llm.common import in_small_batches, read, saved
 
 MAX_TOKENS = 1024
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces of one length are ranked in buckets of about this many rows.
 ROWS_PER_BUCKET = 500
+RANK_BITS = 44
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -92,7 +93,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_
         return pa.RecordBatch.from_arrays(
             [pa.array(list(c), t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 def pack_histogram(histogram: dict[int, int], max_tokens: int = MAX_TOKENS) -> dict[int, list[tuple]]:
@@ -153,7 +154,10 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     documents) take any of their slots.  An empty table stays empty.
     """
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    slots = {k: np.array(v, "i8") for k, v in pack_histogram(histogram, max_tokens).items()}
+    # One sorted table of all slots, keyed by length and first rank together.
+    slots = np.array([(n << RANK_BITS | first, n, first, *rest)
+                      for n, own in sorted(pack_histogram(histogram, max_tokens).items())
+                      for first, *rest in own], "i8").reshape(-1, 6)
     buckets = F.array(*[F.lit(max(1, histogram.get(n, 0) // ROWS_PER_BUCKET))
                         for n in range(max_tokens + 1)])
     keyed = pieces.withColumn("_bucket", F.pmod(
@@ -166,15 +170,10 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
 
     @F.pandas_udf("sequence_id long, offset long")
     def slot(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        lengths, ranks = length.to_numpy(), rank.to_numpy()
-        out = np.zeros((len(ranks), 2), "i8")
-        for n in np.unique(lengths):
-            own, rows = slots[int(n)], lengths == n
-            first_rank, sequence, times, offset = own[
-                np.searchsorted(own[:, 0], ranks[rows], side="right") - 1].T
-            k = ranks[rows] - first_rank
-            out[rows] = np.stack([sequence + k // times, offset + k % times * n], axis=1)
-        return pd.DataFrame(out, columns=["sequence_id", "offset"])
+        key = length.to_numpy() << RANK_BITS | rank.to_numpy()
+        _, n, first_rank, sequence, times, offset = slots[np.searchsorted(slots[:, 0], key, side="right") - 1].T
+        k = rank.to_numpy() - first_rank
+        return pd.DataFrame({"sequence_id": sequence + k // times, "offset": offset + k % times * n})
 
     ranked = (keyed.withColumn("_rank", F.row_number().over(within) - 1)
               .join(first, ["length", "_bucket"])

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm.common import read, saved
+from chatlens.llm.common import in_small_batches, read, saved
 from chatlens.operators.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             values = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], "u8")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view("i8"))], ["doc_id", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, fp long")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, fp long")
 
 
 @lru_cache(maxsize=1)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm.common import held_out, read, saved, unit_draw, without
+from chatlens.llm.common import held_out, in_small_batches, read, saved, unit_draw, without
 
 FIT_ROWS = 10_000
 MAX_STEMS = 300
@@ -93,7 +93,7 @@ def _stems_of(texts: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array(marks, pa.int64()), pa.array(stems, pa.list_(pa.string()))],
                 ["toxic", "mark", "stems"])
 
-    return texts.select("toxic", "text").mapInArrow(scan, "toxic double, mark long, stems array<string>")
+    return in_small_batches(texts).select("toxic", "text").mapInArrow(scan, "toxic double, mark long, stems array<string>")
 
 
 def lexicon(texts: DataFrame) -> tuple[str, ...]:
@@ -212,7 +212,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         logits = np.array([weights[votes(t, model.stems)].sum() for t in texts]) + model.bias
         return type(texts)(1 / (1 + np.exp(-logits)))
 
-    return (without(docs, ["score", "predicted"]).withColumn("score", score(F.coalesce("text", F.lit(""))))
+    return (without(in_small_batches(docs), ["score", "predicted"]).withColumn("score", score(F.coalesce("text", F.lit(""))))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
