@@ -102,7 +102,9 @@ def mixtures(texts: list[str], model: np.ndarray) -> np.ndarray:
     share, fit = _proportions(p, first, np.full((len(found), model.shape[1]), 1 / model.shape[1]), EM_ROUNDS)
     # Each further language must gain half the log of the number of words, as in the Bayesian criterion.
     penalty = np.log(n + 1) / 2
-    open_texts = np.flatnonzero((share > 1e-4).sum(axis=1) > 1)
+    share[share < 1e-4] = 0
+    share /= share.sum(axis=1, keepdims=True)
+    open_texts = np.flatnonzero((share > 0).sum(axis=1) > 1)
     while len(open_texts):
         own = share[open_texts]
         weakest = np.where(own > 0, own, 2).argmin(axis=1)

@@ -68,7 +68,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") ->
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every page, by its ``url``.
 
     ``listed``: ``entry`` (host and path in one string) and ``verdict``.  The
-    longest entry that covers a URL decides; where none does, ``rule`` is null
+    longest entry that covers a URL decides (of equally long ones, the last in code-point
+    order); where none does, ``rule`` is null
     and the verdict is ``default``.  A repeated entry counts once, with the
     smallest verdict.  A null url, or one without ``://``, has an empty host and
     path, which no entry covers.  Columns of the added names are replaced.
