@@ -100,6 +100,16 @@ def period_label(ts, grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
 
 
+def period_number(ts, grain: str) -> Column:
+    """Consecutive integers for consecutive calendar months, or weeks from Monday to Sunday."""
+    if grain == "month":
+        return month_index(ts)
+    if grain == "week":
+        monday = F.lit("1970-01-05").cast("date")
+        return F.floor(F.datediff(F.to_date(_c(ts)), monday) / 7).cast("long")
+    raise ValueError(f"no period number for grain {grain!r}; expected 'month' or 'week'")
+
+
 def month_index(ts) -> Column:
     """Months since year 0, so consecutive calendar months differ by one."""
     d = F.to_date(_c(ts))

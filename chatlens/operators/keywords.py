@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.timefmt import GRAINS, month_index, period_label
+from chatlens.functions.timefmt import GRAINS, period_number, period_label
 from chatlens.operators.common import broadcast_if_small, ranked
 from chatlens.operators.segment import Dictionary, keyword_text, tokens
 
@@ -123,33 +123,19 @@ def hot_topics_wide(top: DataFrame, k: int = HOT_TOPICS_K) -> DataFrame:
     return top.groupBy("talker_id", "period").agg(*aggs)
 
 
-# A Monday: week indexes count whole weeks from it.
-_EPOCH_MONDAY = "1970-01-05"
-
-
-def period_index(period: Column, grain: str) -> Column:
-    """Consecutive integers for consecutive periods of a label from ``period_label``.
-
-    Months count from year 0; weeks (labelled by their Monday) count from the
-    Monday 1970-01-05.
-    """
-    if grain == "month":
-        return month_index(F.to_timestamp(F.concat(period, F.lit("-01")), "yyyy-MM-dd"))
-    if grain == "week":
-        monday = F.to_date(F.substring(period, 1, 10), "yyyy-MM-dd")
-        return F.floor(F.datediff(monday, F.lit(_EPOCH_MONDAY).cast("date")) / 7).cast("long")
-    raise ValueError(f"no period index for grain {grain!r}; expected 'month' or 'week'")
-
-
-def rising_keywords(period_freqs: DataFrame, min_freq: int = 5, factor: float = 2.0,
+def rising_keywords(occ: DataFrame, min_freq: int = 5, factor: float = 2.0,
                     grain: str = "month") -> DataFrame:
     """Words whose count in a period is at least ``min_freq`` and ``factor`` times the last one's.
 
-    ``grain`` is the grain of ``period`` ('month' or 'week').  The previous
-    period's count comes from a join on the period index shifted by one, not
-    from a window, so gaps between periods count as zero.
+    ``grain`` is 'month' or 'week'.  Counts carry the number of their period,
+    taken from ``ts``; the previous period's count comes from a join on that
+    number shifted by one, not from a window, so gaps between periods count as
+    zero.  Occurrences without a time are ignored.
     """
-    cur = period_freqs.withColumn("_m", period_index(F.col("period"), grain))
+    cur = word_frequencies(
+        occ.where(F.col("ts").isNotNull()).select(
+            "talker_id", period_label("ts", grain).alias("period"), period_number("ts", grain).alias("_m"), "word"),
+        ("talker_id", "period", "_m"))
     prev = cur.select("talker_id", "word", (F.col("_m") + 1).alias("_m"),
                       F.col("freq").alias("prev_freq"))
     joined = cur.join(prev, ["talker_id", "word", "_m"], "left").withColumn(

@@ -2,7 +2,7 @@
 
 Raw rows repeat: a line can occur twice in one export, and overlapping exports
 of one conversation carry copies of the same message (same ``local_id``).
-``unique_messages`` keeps one row per message.  It is one hash aggregation on
+``unique_messages`` keeps one row per message.  It is one aggregation on
 ``local_id`` with a map-side partial step, so repeats collapse before the
 shuffle, and ``local_id`` spreads evenly over partitions however skewed the
 conversations are.  Later aggregations on other keys add their own shuffle.
@@ -30,24 +30,31 @@ def with_ts(raw: DataFrame, source: str = "str_time", name: str = "ts") -> DataF
     return raw.withColumn(name, strict_timestamp(F.col(source)))
 
 
+def incompleteness() -> Column:
+    """Orders copies of a message in one number: no valid time, no name, no content, no type, export.
+
+    Needs ``ts`` beside the raw columns.  Export ids stay below 2^56.
+    """
+    missing = [F.col("ts").isNull(), F.coalesce(F.col("remark") == "", F.lit(True)),
+               F.col("content").isNull(), F.col("msg_type").isNull()]
+    flags = sum((m.cast("long") * (1 << 3 - i) for i, m in enumerate(missing)), F.lit(0).cast("long"))
+    return F.shiftleft(flags, 56) + F.coalesce(F.col("export_id"), F.lit((1 << 56) - 1))
+
+
 def unique_messages(raw: DataFrame) -> DataFrame:
     """One row per ``local_id`` with ``ts`` added.
 
     Copies of a message normally agree in every column but ``export_id``.  When
     a damaged copy does not, the most complete copy is kept: one with a valid
-    time first, then one with a sender name, then one with content, then the
-    smallest ``export_id`` (rows equal in ``export_id`` and ``local_id`` are
-    exact copies, so this picks a single row).
+    time first, then one with a sender name, then one with content, then one
+    with a type, then the smallest ``export_id`` (rows equal in ``export_id`` and
+    ``local_id`` are exact copies, so this picks a single row).  Every column is
+    an aggregate of its own, so those that a job does not use are never
+    shuffled; of an unused text only the check for null is left, in the scan.
     """
-    cols = [c for c in raw.columns if c != "local_id"]
-    timed = with_ts(raw)
-    no_name = F.col("remark").isNull() | (F.col("remark") == "")
-    packed = F.struct(F.col("ts").isNull().alias("_no_ts"), no_name.alias("_no_name"),
-                      F.col("content").isNull().alias("_no_content"),
-                      F.col("export_id").alias("_eid"),
-                      *[F.col(c) for c in cols + ["ts"]])
-    best = timed.groupBy("local_id").agg(F.min(packed).alias("_m"))
-    return best.select("local_id", *[F.col(f"_m.{c}").alias(c) for c in cols + ["ts"]])
+    cols = [c for c in raw.columns if c != "local_id"] + ["ts"]
+    ordered = with_ts(raw).withColumn("_order", incompleteness())
+    return ordered.groupBy("local_id").agg(*[F.min_by(c, "_order").alias(c) for c in cols])
 
 
 def timed(df: DataFrame) -> DataFrame:
@@ -88,6 +95,3 @@ def is_share(col: str = "msg_type"):
     t = F.col(col)
     return t.isNotNull() & ~t.isin(*NOT_SHARE_TYPES)
 
-
-def text_messages(df: DataFrame) -> DataFrame:
-    return df.where(F.col("msg_type") == TEXT)

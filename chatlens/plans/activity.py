@@ -193,7 +193,7 @@ timed AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY local_id
-      ORDER BY ts IS NULL, (remark IS NULL OR remark = ''), content IS NULL, export_id) AS rn
+      ORDER BY ts IS NULL, (remark IS NULL OR remark = ''), content IS NULL, msg_type IS NULL, export_id) AS rn
     FROM parsed) WHERE rn = 1),
 unique_rows AS (SELECT * EXCLUDE (ts) FROM timed)"""
 

@@ -81,7 +81,7 @@ def write_hot_topics_matrix(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 
 def rising_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kw.rising_keywords(period_word_frequencies(spark, base_dir))
+    return kw.rising_keywords(occurrences(spark, base_dir))
 
 
 def keyword_trends_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,8 +90,7 @@ def keyword_trends_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     The weekly counterpart of ``rising_keywords``: a new topic often lives for
     a week or two and disappears inside a monthly count.
     """
-    weekly = kw.period_word_frequencies(occurrences(spark, base_dir), "week")
-    return kw.rising_keywords(weekly, grain="week")
+    return kw.rising_keywords(occurrences(spark, base_dir), grain="week")
 
 
 def keyword_first_use(spark: SparkSession, base_dir: str) -> DataFrame:

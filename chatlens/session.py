@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,9 +58,14 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 
 
 def session_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder of the session, or one under its warehouse folder when unset."""
+    """The checkpoint folder of the session.
+
+    Where it is unset, a session that runs in one process gets one under its
+    warehouse folder; on a cluster this raises, as executors share no local folder.
+    """
+    alone = re.match(r"local(\[|$)", spark.sparkContext.master)
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_chatlens_checkpoints"
-    return checkpoint_dir(spark, fallback)
+    return checkpoint_dir(spark, fallback if alone else None)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -38,9 +38,10 @@ def unique_messages(raw: pd.DataFrame) -> pd.DataFrame:
     df["_no_ts"] = df["ts"].isna()
     df["_no_name"] = df["remark"].isna() | (df["remark"] == "")
     df["_no_content"] = df["content"].isna()
-    df = df.sort_values(["local_id", "_no_ts", "_no_name", "_no_content", "export_id"],
+    df["_no_type"] = df["msg_type"].isna()
+    df = df.sort_values(["local_id", "_no_ts", "_no_name", "_no_content", "_no_type", "export_id"],
                         kind="stable")
-    return df.drop_duplicates("local_id").drop(columns=["_no_ts", "_no_name", "_no_content"])
+    return df.drop_duplicates("local_id").drop(columns=["_no_ts", "_no_name", "_no_content", "_no_type"])
 
 
 def topic_messages(raw: pd.DataFrame) -> pd.DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from chatlens.operators.keywords import period_word_frequencies, rising_keywords
+from chatlens.operators.keywords import rising_keywords
 
 
 def _monday(d: dt.date) -> dt.date:
@@ -34,9 +34,10 @@ def test_weekly_rising_keywords_match_counting(spark):
     occ += [(2, d(2024, 12, 31, 1), "甲乙丙")] * 4            # other conversation, under 5
     occ += [(2, d(2025, 1, 7, 1), "丁戊己")] * 8
     occ += [(2, d(2024, 12, 31, 1), "丁戊己")] * 4
-    df = spark.createDataFrame(occ, "talker_id long, ts timestamp_ntz, word string")
+    untimed = [(1, None, "甲乙丙")] * 20
+    df = spark.createDataFrame(occ + untimed, "talker_id long, ts timestamp_ntz, word string")
     got = {(r["talker_id"], r["period"], r["word"]): (r["freq"], r["prev_freq"], r["growth"])
-           for r in rising_keywords(period_word_frequencies(df, "week"), grain="week").collect()}
+           for r in rising_keywords(df, grain="week").collect()}
     assert got == _brute(occ)
     assert (1, "2025-01-20/2025-01-26", "甲乙丙") in got
 
@@ -59,5 +60,5 @@ def test_monthly_rising_keywords_match_counting(spark):
             want[(t, m, w)] = (n, prev, n / prev if prev else None)
     df = spark.createDataFrame(occ, "talker_id long, ts timestamp_ntz, word string")
     got = {(r["talker_id"], r["period"], r["word"]): (r["freq"], r["prev_freq"], r["growth"])
-           for r in rising_keywords(period_word_frequencies(df, "month")).collect()}
+           for r in rising_keywords(df).collect()}
     assert got == want
