@@ -41,9 +41,8 @@ def stop_set(stop_words: DataFrame, set_name: str) -> DataFrame:
     return stop_sets(stop_words).where(F.col("set_name") == set_name).select("word")
 
 
-def is_keyword_length(word: Column) -> Column:
-    n = F.length(word)
-    return (n >= KEYWORD_MIN_LEN) & (n <= KEYWORD_MAX_LEN)
+def is_keyword_length(word: Column, shortest: int = KEYWORD_MIN_LEN, longest: int = KEYWORD_MAX_LEN) -> Column:
+    return F.length(word).between(shortest, longest)
 
 
 def segmented_words(messages: DataFrame, dictionary: Dictionary,
@@ -59,13 +58,18 @@ def segmented_words(messages: DataFrame, dictionary: Dictionary,
 
 def keyword_occurrences(messages: DataFrame, dictionary: Dictionary, stop_words: DataFrame,
                         keep: tuple = ("local_id", "talker_id", "remark", "ts")) -> DataFrame:
-    """Keyword occurrences: segmented words of 3 to 7 characters that are not base stop words.
+    """Keyword occurrences: segmented words of 3 to 7 characters that are not base stop words."""
+    return unstopped_words(messages, dictionary, stop_set(stop_words, "keywords"), keep)
+
+
+def unstopped_words(messages: DataFrame, dictionary: Dictionary, stops: DataFrame, keep: tuple,
+                    shortest: int = KEYWORD_MIN_LEN, longest: int = KEYWORD_MAX_LEN) -> DataFrame:
+    """Segmented words of the given lengths that are not in ``stops`` (one column, ``word``).
 
     The stop set is a small side input; it is broadcast after a size check.
     """
-    words = segmented_words(messages, dictionary, keep).where(is_keyword_length(F.col("word")))
-    stops = broadcast_if_small(stop_set(stop_words, "keywords"))
-    return words.join(stops, "word", "left_anti")
+    words = segmented_words(messages, dictionary, keep).where(is_keyword_length(F.col("word"), shortest, longest))
+    return words.join(broadcast_if_small(stops), "word", "left_anti")
 
 
 def word_frequencies(occ: DataFrame, by: tuple = ("talker_id",)) -> DataFrame:
@@ -79,6 +83,12 @@ def top_words(freqs: DataFrame, by: tuple, k: int) -> DataFrame:
     return top.select(*by, F.col("rank").cast("int"), "word", "freq")
 
 
+def top_word_lists(words: DataFrame, by: tuple, k: int) -> DataFrame:
+    """``keywords``: the ``k`` commonest words of each group as a list, most frequent first."""
+    top = top_words(word_frequencies(words, by), by, k)
+    return top.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("keywords"))
+
+
 def period_word_frequencies(occ: DataFrame, grain: str = "month") -> DataFrame:
     """Occurrences per conversation, calendar period of ``ts`` and word."""
     with_period = occ.select("talker_id", period_label("ts", grain).alias("period"), "word")

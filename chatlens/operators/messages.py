@@ -57,6 +57,22 @@ def unique_messages(raw: DataFrame) -> DataFrame:
     return ordered.groupBy("local_id").agg(*[F.min_by(c, "_order").alias(c) for c in cols])
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One row per ``local_id``: of the given rows, the copy with the smallest ``export_id``.
+
+    Filter before calling, so that only rows fit for the job compete.
+    """
+    order = F.coalesce("export_id", F.lit((1 << 63) - 1))
+    cols = [c for c in rows.columns if c not in ("local_id", "export_id")]
+    return rows.groupBy("local_id").agg(*[F.min_by(c, order).alias(c) for c in cols])
+
+
+def text_messages(raw: DataFrame) -> DataFrame:
+    """One row per text message with a valid time and content, from the first such copy."""
+    return first_copies(timed(with_ts(raw)).where((F.col("msg_type") == TEXT) & F.col("content").isNotNull())
+                        .select("local_id", "export_id", "talker_id", "msg_type", "remark", "content", "ts"))
+
+
 def timed(df: DataFrame) -> DataFrame:
     return df.where(F.col("ts").isNotNull())
 

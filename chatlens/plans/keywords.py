@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatlens.operators import keywords as kw
 from chatlens.operators.cleaning import topic_messages
-from chatlens.operators.messages import TEXT, unique_messages
+from chatlens.operators.messages import TEXT, text_messages, unique_messages
 from chatlens.operators.segment import Dictionary, tokens
 from chatlens.sources.csv import sink_csv
 from chatlens.sources.tables import read_table
@@ -24,8 +24,9 @@ def dictionary(spark: SparkSession, base_dir: str) -> Dictionary:
 
 
 def topic_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic messages with content; types and times are checked before copies are merged."""
     raw = read_table(spark, base_dir, "chat_messages")
-    return topic_messages(unique_messages(raw), raw)
+    return topic_messages(text_messages(raw), raw)
 
 
 def occurrences(spark: SparkSession, base_dir: str) -> DataFrame:

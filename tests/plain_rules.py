@@ -44,12 +44,20 @@ def unique_messages(raw: pd.DataFrame) -> pd.DataFrame:
     return df.drop_duplicates("local_id").drop(columns=["_no_ts", "_no_name", "_no_content", "_no_type"])
 
 
-def topic_messages(raw: pd.DataFrame) -> pd.DataFrame:
+def text_messages(raw: pd.DataFrame) -> pd.DataFrame:
+    """Timed texts with content, each from its copy with the smallest export_id."""
+    df = raw.assign(ts=raw["str_time"].map(parse_time))
+    df = df[df["ts"].notna() & (df["msg_type"] == 1) & df["content"].notna()]
+    return df.sort_values(["local_id", "export_id"], kind="stable").drop_duplicates("local_id")
+
+
+def topic_messages(raw: pd.DataFrame, msgs: pd.DataFrame | None = None) -> pd.DataFrame:
     names = defaultdict(set)
     for t, r in zip(raw["talker_id"], raw["remark"]):
         if isinstance(r, str) and r != "":
             names[t].add(r)
-    msgs = unique_messages(raw)
+    if msgs is None:
+        msgs = unique_messages(raw)
     msgs = msgs[(msgs["msg_type"] == 1) & msgs["ts"].notna()]
     keep = []
     for t, c in zip(msgs["talker_id"], msgs["content"]):
@@ -66,7 +74,7 @@ def keyword_rows(raw: pd.DataFrame, dict_df: pd.DataFrame, stop_df: pd.DataFrame
     split = make_splitter(freqs, sum(freqs.values()), max(len(w) for w in freqs))
     stops = set(stop_df.loc[stop_df["list_name"] == "base", "word"])
     out = []
-    msgs = topic_messages(raw)
+    msgs = topic_messages(raw, text_messages(raw))
     for row in msgs.itertuples():
         if not isinstance(row.content, str):
             continue
