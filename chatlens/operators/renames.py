@@ -7,9 +7,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def plain_name(names: pd.Series) -> pd.Series:
     """Names without edge spaces, in lower case and composed Unicode form."""
     return names.map(lambda n: unicodedata.normalize("NFC", n.strip().lower()))
