@@ -80,13 +80,17 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         _matches(text, ACCESS, "access").alias("_access"), _matches(text, HEX, "hex").alias("_hex"))
     strong = F.array_sort(F.concat("_assign", "_access", "_hex"))
     none = F.array().cast(SPANS)
-    # Weak candidates matter only beside something else, so most texts skip their patterns.
-    weak = found.select(
-        "*", strong.alias("strong"),
-        _apart(_matches(text, LOGIN, "login"), strong).alias("_logins"),
-        F.when(F.size("_access") > 0, _apart(_matches(text, BARE_KEY, "key"), strong)).otherwise(none).alias("_keys"))
+    named = found.select("*", strong.alias("strong"), _apart(_matches(text, LOGIN, "login"), strong).alias("_logins"))
     identifiers, secrets = F.concat("_access", "_logins"), F.concat("_assign", "_hex", "_keys")
-    keys = F.filter("_keys", lambda s: _in_scope(s, F.col("_access"), scope))
+
+    def others(key: Column) -> Column:
+        """Identifiers beside a key: a login whose own value looks like a key is not one of them."""
+        return _apart(identifiers, F.array(key))
+
+    # Keys matter only beside an identifier, so most texts skip their pattern.
+    weak = named.select("*", F.when(F.size(identifiers) > 0, F.filter(
+        _apart(_matches(text, BARE_KEY, "key"), F.col("strong")), lambda s: F.size(others(s)) > 0)).otherwise(none).alias("_keys"))
+    keys = F.filter("_keys", lambda s: _in_scope(s, others(s), scope))
     logins = F.filter("_logins", lambda s: _in_scope(s, secrets, scope))
     ends = F.when((F.size(identifiers) > 0) & (F.size(secrets) > 0), F.filter(
         _matches(text, ENDPOINT, "endpoint"),
