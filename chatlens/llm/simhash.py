@@ -23,7 +23,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.common import in_small_batches, read, saved
@@ -56,15 +56,21 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``fp`` of each whole text; null texts count as empty."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, row_key: Column | None = None) -> DataFrame:
+    """``doc_id`` and the signed 64-bit ``fp`` of each whole text; null texts count as empty.
+
+    ``row_key``, a string that tells rows apart, is passed on as a column of that name.
+    """
+    schema = "doc_id long, fp long" + (", row_key string" if row_key is not None else "")
+    kept = [row_key.alias("row_key")] if row_key is not None else []
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], "u8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view("i8"))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view("i8")), *batch.columns[2:]],
+                                             ["doc_id", "fp", *batch.schema.names[2:]])
 
-    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, fp long")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text", *kept).mapInArrow(scan, schema)
 
 
 @lru_cache(maxsize=1)
@@ -150,6 +156,26 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS, crowded: int = C
         points.join(star, "point").where("a <> fp").select("a", F.col("fp").alias("b")))
 
 
+def _with_components(classes: DataFrame, max_bits: int) -> DataFrame:
+    """Add ``component``, the smallest ``fp`` reachable over links, to a saved table of distinct ``fp``."""
+    groups = connected_components(fingerprint_links(classes.select("fp"), max_bits))
+    return classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp"))
+
+
+def first_rows(docs: DataFrame, row_key: Column, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The ``row_key`` of one row of each near-duplicate group: the smallest doc_id, then the smallest key.
+
+    Rows without an id come last.  Ids may be null or repeated; groups are told
+    apart by their fingerprints.  Minima are aggregated, so no group meets in one task.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    classes = saved(fingerprints(docs, words, row_key).groupBy("fp").agg(F.min(rank).alias("first")),
+                    "fingerprint-classes")
+    return _with_components(classes, max_bits).groupBy("component").agg(F.min("first").alias("first")).select(
+        "first.row_key")
+
+
 def near_duplicate_components(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fp`` and ``component_id``, the smallest doc_id reachable over near-duplicate links.
 
@@ -160,9 +186,7 @@ def near_duplicate_components(docs: DataFrame, words: int = SHINGLE_WORDS, max_b
     """
     prints = saved(fingerprints(docs, words), "fingerprints")
     classes = saved(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
-    groups = connected_components(fingerprint_links(classes.select("fp"), max_bits))
-    reached = classes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
+    reached = _with_components(classes, max_bits)
     least = reached.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return prints.join(saved(reached.join(least, "component").select("fp", "component_id"), "components"), "fp")
 

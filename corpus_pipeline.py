@@ -8,14 +8,14 @@ is written as Parquet and is the next one's input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.common import read, saved
 from chatlens.llm.mixing import mix_sources, repeating_weights
 from chatlens.llm.packing import pack_documents
 from chatlens.llm.secrets import KINDS, find_secrets, redact
-from chatlens.llm.simhash import near_duplicate_components
+from chatlens.llm.simhash import first_rows
 from chatlens.llm.toxicity import fit_toxicity, score_toxicity, training_labels
 
 
@@ -28,14 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that repeat that id, one stays.  Rows without an id stay only where
-    their whole group has none.
+    Where several rows of a group share that id, one of them stays.  A row
+    without an id stays only where its whole group has none.
     """
-    groups = near_duplicate_components(docs)
-    keep = saved(groups.select("component_id").distinct(), "kept-ids")
-    numbered = docs.join(keep, F.col("doc_id").eqNullSafe(F.col("component_id")), "left_semi")
-    first = Window.partitionBy("doc_id").orderBy("text", "lang", "source")
-    return numbered.withColumn("_n", F.row_number().over(first)).where("_n = 1").select(docs.columns)
+    # Rows are told apart by all their columns, as ids may be missing or repeated.
+    row_key = F.sha2(F.to_json(F.struct(*docs.columns)), 256)
+    keep = saved(first_rows(docs, row_key), "kept-rows")
+    kept = docs.withColumn("row_key", row_key).join(keep, "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -112,6 +112,18 @@ def test_blocks_do_not_change_repairs(spark, monkeypatch):
     assert chat.repair_conversations(table.where("false")).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, small_dir):
+    # Made-up documents: missing, shared and fully repeated ids.
+    words = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(6)]
+    rows = [(None, words[0]), (None, words[1]), (None, words[1]), (7, words[2]), (7, words[3]), (7, words[3]),
+            (8, words[3]), (None, words[4]), (9, words[4]), (3, words[5]), (2, words[5]), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", None, 1) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.drop_near_copies(spark, docs, small_dir).collect()
+    wanted = {(None, words[0]), (None, words[1]), (7, words[2]), (7, words[3]), (9, words[4]), (2, words[5]), (None, None)}
+    assert len(got) == len(wanted) and {(r.doc_id, r.text) for r in got} == wanted
+
+
 def test_pipeline_stages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     seen = {}
