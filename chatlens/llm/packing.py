@@ -17,7 +17,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -43,8 +43,8 @@ def _encoder(tokenizer_path: str):
 
     The vocabulary is read straight from the file, without building the slower
     engine's tables in every worker.  Ids are the merge ranks, so both engines
-    give the same ids (the tests compare them).  Strings of special tokens
-    inside a text are ordinary text.
+    give the same ids (the tests compare them).  Where a text holds the string of
+    one of the file's added tokens, it is cut there and gets that token's id.
     """
     import tiktoken
 
@@ -53,11 +53,11 @@ def _encoder(tokenizer_path: str):
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     with open(tokenizer_path, encoding="utf-8") as file:
         stored = json.load(file)
-    special = {token["content"] for token in stored["added_tokens"]}
+    special = {token["content"]: token["id"] for token in stored["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i
              for token, i in stored["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=special)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS,
@@ -72,7 +72,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_
     schema = PIECE_SCHEMA + (", ids array<int>" if keep_ids else "")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_path).encode_ordinary
+        encode = partial(_encoder(tokenizer_path).encode, allowed_special="all", disallowed_special=())
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
