@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ PATTERNS = {
     "second person": r"\b[Yy]ou(?:'re| are) (?:an?|so|such)\b",
 }
 PENALTY = 0.1
+# Texts with one label are copies if this many of their smallest three-word hashes agree.
+MARK_HASHES = 3
 
 
 @dataclass(frozen=True)
@@ -75,34 +78,39 @@ def votes(text: str | None, stems: tuple[str, ...]) -> list[int]:
     return sorted(fired)
 
 
+def _mark(words: list[str]) -> list[int]:
+    """The smallest hashes of a text's word triples, or the hash of all its words if it has under three."""
+    import xxhash
+
+    triples = {" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))}
+    return [h >> 1 for h in nsmallest(MARK_HASHES, map(xxhash.xxh64_intdigest, triples))]
+
+
 def _stems_of(texts: DataFrame) -> DataFrame:
     """``toxic``, ``mark`` and the distinct word starts of each text; copies mostly share their mark."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
         for batch in batches:
             marks, stems = [], []
             for text in batch.column(1).to_pylist():
                 words = re.findall(r"\w+", (text or "").lower())
-                triples = map(" ".join, zip(words, words[1:], words[2:], strict=False))
-                marks.append(min(map(xxhash.xxh64_intdigest, triples), default=0) >> 1)
+                marks.append(_mark(words))
                 distinct = set(words)
                 stems.append(list({w[:n] for n in STEM_LENGTHS for w in distinct if len(w) >= n}))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(marks, pa.int64()), pa.array(stems, pa.list_(pa.string()))],
+                [batch.column(0), pa.array(marks, pa.list_(pa.int64())), pa.array(stems, pa.list_(pa.string()))],
                 ["toxic", "mark", "stems"])
 
-    return in_small_batches(texts).select("toxic", "text").mapInArrow(scan, "toxic double, mark long, stems array<string>")
+    return in_small_batches(texts).select("toxic", "text").mapInArrow(scan, "toxic double, mark array<long>, stems array<string>")
 
 
 def lexicon(texts: DataFrame) -> tuple[str, ...]:
     """At most ``MAX_STEMS`` word starts that mark toxic texts, best first.
 
-    Near copies count once.  Of starts found in exactly the same texts only the
+    Near copies with the same label count once.  Of starts found in exactly the same texts only the
     longest stays.
     """
-    rows = saved(_stems_of(texts).dropDuplicates(["mark"]), "stems")
+    rows = saved(_stems_of(texts).dropDuplicates(["toxic", "mark"]), "stems")
     total, toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == total:
         return ()
