@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -34,6 +35,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 ROWS_PER_BUCKET = 500
 RANK_BITS = 44
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# White space as the split pattern knows it, in runs long enough to exhaust the engine's matcher.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -60,6 +63,25 @@ def _encoder(tokenizer_path: str):
                              special_tokens=special)
 
 
+def encode_text(encoder, text: str) -> list[int]:
+    """The ids of a whole text, added tokens included.
+
+    A long run of white space is encoded as the one word it is to the split
+    pattern, without matching it: all of the run at the end of a text or before
+    an added token, else all but its last character, which goes with what follows.
+    """
+    ids: list[int] = []
+    start = 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end()
+        if end < len(text) and not text.startswith(tuple(encoder.special_tokens_set), end):
+            end -= 1
+        ids += encoder.encode(text[start:blank.start()], allowed_special="all", disallowed_special=())
+        ids += encoder._encode_single_piece(text[blank.start():end])
+        start = end
+    return ids + encoder.encode(text[start:], allowed_special="all", disallowed_special=())
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS,
                     end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
     """One row per piece of at most ``max_tokens`` ids of each document's whole text.
@@ -72,7 +94,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_
     schema = PIECE_SCHEMA + (", ids array<int>" if keep_ids else "")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(_encoder(tokenizer_path).encode, allowed_special="all", disallowed_special=())
+        encode = partial(encode_text, _encoder(tokenizer_path))
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
