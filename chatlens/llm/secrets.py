@@ -5,7 +5,7 @@ key ids, long hexadecimal runs.  Weak candidates (a bare 40-character key, a use
 name, an endpoint) mean little by themselves.  Every document's identifiers,
 secrets and endpoints are joined as intervals: two parts meet when their spans,
 widened by ``SCOPE`` code points, overlap.  A weak candidate is reported only when its
-complementary parts are in scope.
+complementary parts are in scope and are themselves strong or confirmed.
 
 Everything runs as column expressions inside the scan of the documents: spans
 are positions in the text, so nothing is shuffled.
@@ -13,6 +13,8 @@ are positions in the text, so nothing is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,42 @@ ENDPOINT = r"(?i)https?://[a-z0-9.-]+(?::[0-9]+)?"
 KINDS = ["assign", "access", "hex", "login", "key", "endpoint"]
 SPAN = "struct<start:int,kind:int,end:int>"
 SPANS = f"array<{SPAN}>"
+# Running totals are taken over parts of this many items, then over the parts.
+PART = 64
+FAR = 1 << 30
+
+
+def _with(value: Column, use: Callable) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` needs it, even inside loops."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, combine: Callable, start: int) -> Column:
+    """For every item of an array of ints, all items before it combined (an associative operation).
+
+    Folds copy what they gather at every step, so items are gathered in short
+    parts, each of which starts from the combined totals of the parts before.
+    """
+    first = F.lit(start)
+
+    def cut(items: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / PART).cast("int")),
+                            lambda i: F.slice(items, i * PART + 1, PART))
+        return _with(parts, lambda parts: _with(
+            F.transform(parts, lambda part: F.aggregate(part, first, combine)), lambda totals: F.flatten(
+                F.transform(parts, lambda part, i: within(part, F.aggregate(F.slice(totals, 1, i), first, combine))))))
+
+    def within(part: Column, state: Column) -> Column:
+        begin = F.struct(state.alias("state"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(part, begin, lambda acc, item: F.struct(
+            combine(acc["state"], item).alias("state"), F.array_append(acc["out"], acc["state"]).alias("out")),
+            lambda acc: acc["out"])
+
+    return _with(values, cut)
+
+
+def later(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
 
 
 def _matches(text: Column, pattern: str, kind: str, value_min: int = 0) -> Column:
@@ -41,29 +79,48 @@ def _matches(text: Column, pattern: str, kind: str, value_min: int = 0) -> Colum
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if value_min else found
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+    parts = F.transform(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), values.alias("value")),
+                        lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["match"]).alias("match"),
+                                           F.length(p["value"]).alias("value")))
 
-    def step(acc: Column, part: Column) -> Column:
-        begin = acc["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        keep = part["match"].isNotNull() & (F.length(part["value"]) >= value_min)
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(acc["spans"], span))
-                        .otherwise(acc["spans"]).alias("spans"))
+    def span(part: Column, at: Column) -> Column:
+        begin = at + part["gap"]
+        placed = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (begin + part["match"]).alias("end"))
+        return F.when(part["match"].isNotNull() & (part["value"] >= value_min), placed)
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda acc: acc["spans"])).otherwise(
-        F.array().cast(SPANS))
+    def spans(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: p["gap"] + F.coalesce(p["match"], F.lit(0)))
+        return F.filter(F.zip_with(parts, _running(lengths, lambda a, b: a + b, 0), span), lambda s: s.isNotNull())
 
+    return F.when(text.rlike(pattern), _with(parts, spans)).otherwise(F.array().cast(SPANS))
 
-def _in_scope(span: Column, others: Column, scope: int) -> Column:
-    """Whether any of the other spans comes within ``scope`` code points of this one."""
-    return F.exists(others, lambda o: (o["start"] <= span["end"] + scope) & (span["start"] <= o["end"] + scope))
 
+def _beside(spans: Column, others: Column, gap: int, wanted: bool = True) -> Column:
+    """The spans with (or, if not ``wanted``, without) one of ``others`` at most ``gap`` code points away.
 
-def _apart(spans: Column, known: Column) -> Column:
-    """The spans that overlap none of the known ones."""
-    return F.filter(spans, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    A gap of -1 means overlap.  Both lists are merged in order of their starts;
+    then a span only needs to know how far the others before it reach, and
+    where the next one starts.
+    """
+    def listed(own: bool) -> Callable:
+        return lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.lit(own).alias("own"))
+
+    def search(merged: Column) -> Column:
+        ends = F.transform(merged, lambda s: F.when(s["own"], F.lit(-FAR)).otherwise(s["end"]))
+        starts = F.transform(F.reverse(merged), lambda s: F.when(s["own"], F.lit(FAR)).otherwise(s["start"]))
+        before, after = _running(ends, later, -FAR), F.reverse(_running(starts, lambda a, b: F.least(a, b), FAR))
+        near = F.zip_with(F.zip_with(merged, before, lambda s, reach: F.struct(s.alias("s"), reach.alias("reach"))), after,
+                          lambda p, following: F.struct(p["s"].alias("s"), (
+                              (p["reach"] + gap >= p["s"]["start"]) | (following <= p["s"]["end"] + gap)).alias("near")))
+        found = F.filter(near, lambda p: p["s"]["own"] & (p["near"] == F.lit(wanted)))
+        return F.transform(found, lambda p: p["s"].dropFields("own"))
+
+    def compare(both: Column) -> Column:
+        merged = F.array_sort(F.concat(F.transform(both["spans"], listed(True)), F.transform(both["others"], listed(False))))
+        alone = F.array().cast(SPANS) if wanted else both["spans"]
+        return F.when((F.size(both["spans"]) == 0) | (F.size(both["others"]) == 0), alone).otherwise(_with(merged, search))
+
+    return _with(F.struct(spans.alias("spans"), others.alias("others")), compare)
 
 
 def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
@@ -75,43 +132,38 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     like the results are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    none = F.array().cast(SPANS)
     found = without(docs, ["strong", "secrets"]).select(
         "*", _matches(text, ASSIGN, "assign", ASSIGN_MIN).alias("_assign"),
-        _matches(text, ACCESS, "access").alias("_access"), _matches(text, HEX, "hex").alias("_hex"))
-    strong = F.array_sort(F.concat("_assign", "_access", "_hex"))
-    none = F.array().cast(SPANS)
-    named = found.select("*", strong.alias("strong"), _apart(_matches(text, LOGIN, "login"), strong).alias("_logins"))
-    identifiers, secrets = F.concat("_access", "_logins"), F.concat("_assign", "_hex", "_keys")
-
-    def others(key: Column) -> Column:
-        """Identifiers beside a key: a login whose own value looks like a key is not one of them."""
-        return _apart(identifiers, F.array(key))
-
+        _matches(text, ACCESS, "access").alias("_access"), _matches(text, HEX, "hex").alias("_hex"),
+        _matches(text, LOGIN, "login").alias("_logins"))
     # Keys matter only beside an identifier, so most texts skip their pattern.
-    weak = named.select("*", F.when(F.size(identifiers) > 0, F.filter(
-        _apart(_matches(text, BARE_KEY, "key"), F.col("strong")), lambda s: F.size(others(s)) > 0)).otherwise(none).alias("_keys"))
-    keys = F.filter("_keys", lambda s: _in_scope(s, others(s), scope))
-    logins = F.filter("_logins", lambda s: _in_scope(s, secrets, scope))
-    ends = F.when((F.size(identifiers) > 0) & (F.size(secrets) > 0), F.filter(
-        _matches(text, ENDPOINT, "endpoint"),
-        lambda s: _in_scope(s, identifiers, scope) & _in_scope(s, secrets, scope))).otherwise(none)
-    return weak.withColumn("secrets", F.array_sort(F.concat("strong", keys, logins, ends))).drop(
+    named = F.size("_access") + F.size("_logins") > 0
+    found = found.withColumn("strong", F.array_sort(F.concat("_assign", "_access", "_hex"))).withColumn(
+        "_keys", F.when(named, _beside(_matches(text, BARE_KEY, "key"), F.col("strong"), -1, wanted=False)).otherwise(none))
+    # A login whose own value is a secret or looks like a key identifies nobody.
+    found = found.withColumn("_logins", _beside(F.col("_logins"), F.concat("strong", "_keys"), -1, wanted=False))
+    found = found.withColumn("_keys", _beside(F.col("_keys"), F.concat("_access", "_logins"), scope))
+    found = found.withColumn("_logins", _beside(F.col("_logins"), F.concat("_assign", "_hex", "_keys"), scope))
+    # Only confirmed parts make an endpoint worth reporting.
+    identifiers, secrets = F.concat("_access", "_logins"), F.concat("_assign", "_hex", "_keys")
+    ends = F.when((F.size(identifiers) > 0) & (F.size(secrets) > 0), _beside(
+        _beside(_matches(text, ENDPOINT, "endpoint"), identifiers, scope), secrets, scope)).otherwise(none)
+    return found.withColumn("secrets", F.array_sort(F.concat("strong", "_keys", "_logins", ends))).drop(
         "_assign", "_access", "_hex", "_logins", "_keys")
 
 
 def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
     """The text with every span, or run of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(acc: Column, span: Column) -> Column:
-        before = F.substr(text, acc["at"] + 1, F.greatest(span["start"] - acc["at"], F.lit(0)))
-        new = F.array_append(acc["parts"], F.concat(before, F.lit(mark)))
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= acc["at"], new).otherwise(acc["parts"]).alias("parts"))
-
-    joined = F.aggregate(spans, start, step, lambda acc: F.concat(
-        F.array_join(acc["parts"], ""), F.substr(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    def cover(spans: Column) -> Column:
+        """Each span with the end of those before it."""
+        return F.zip_with(spans, _running(F.transform(spans, lambda s: s["end"]), later, 0), lambda s, at: F.struct(
+            at.alias("at"), s["start"].alias("start"), s["end"].alias("end")))
+
+    apart = F.filter(_with(spans, cover), lambda s: s["start"] >= s["at"])
+    pieces = F.transform(apart, lambda s: F.concat(F.substr(text, s["at"] + 1, s["start"] - s["at"]), F.lit(mark)))
+    last = F.array_max(F.transform(spans, lambda s: s["end"]))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(pieces, ""), F.substr(text, last + 1, F.length(text)))).otherwise(text)
 
 
 def _listed(spans: Column) -> Column:

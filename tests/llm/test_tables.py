@@ -136,3 +136,25 @@ def test_pipeline_stages(spark, small_dir):
     left = find_secrets(seen["secrets"]).selectExpr("explode(secrets) s").where(f"s.kind <> {KINDS.index('endpoint')}")
     assert left.count() == 0 and seen["secrets"].count() == seen["near copies"].count()
     assert seen["packing"].select("ids").first()["ids"]
+
+
+def test_stages_keep_columns_named_like_their_own(spark, small_dir):
+    # Made-up documents and one made-up password that was never valid.
+    texts = ["password: hunter22 " + "word " * 30, None, "", " ", *(" ".join(f"w{k}x{i}" for i in range(40)) for k in range(20))]
+    own = ["score", "size", "secrets", "row_key", "predicted", "copies", "whole", "strong", "target"]
+    rows = [(i if i != 3 else None, t, "en", f"s{i % 2}" if i % 5 else None, None, *(f"{c} {i}" for c in own)) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in own)
+    docs = spark.createDataFrame([*rows, rows[5]], schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.saved(stage(spark, docs, small_dir), "stage")
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *own], name
+        kept = docs.collect()
+        assert kept and all(r[c] == f"{c} {r.score.split()[1]}" for r in kept for c in own)
+        assert name != "near copies" or len({r.score for r in kept}) == len(kept) == 22  # three texts have no word
+    assert not any("hunter22" in (r.text or "") for r in kept)
+
+
+def test_stages_take_empty_tables(spark, small_dir):
+    nothing = spark.read.parquet(f"{small_dir}/documents.parquet").where("false")
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, nothing, small_dir).count() == 0, name
