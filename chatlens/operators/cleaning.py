@@ -1,16 +1,19 @@
 """Cleaning: dropping messages that name members, stripping @-mentions, renaming senders.
 
-Name matching is literal: '%', '_', '.', '*' are ordinary characters, and case
-and Unicode form matter.  Messages are never compared with every name of their
-conversation: names are indexed by their first characters, each text position
-looks up its own next characters in that index with an equi-join, and only the
-few names found there are compared in full.  The index is broadcast when its
-size check passes; otherwise the join shuffles on ``(talker_id, key)``, which
-spreads even a conversation with thousands of members over many tasks.
+Names match literally: '%', '_', '.', '*' are ordinary characters, and case and
+Unicode form matter.  A conversation's messages are never compared with each of
+its names: one automaton finds all of them in a single pass over a text.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+import ahocorasick
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,98 +23,112 @@ from chatlens.operators.activity import distinct_members
 from chatlens.operators.common import broadcast_if_small, ranked
 from chatlens.operators.messages import TEXT, timed
 
-# Names are indexed by their first characters, up to this many.
-NAME_KEY_LEN = 2
-
+# A conversation with more rows than this is filtered by several tasks, each of which gets all its names.
+ROWS_PER_TASK = 1_000_000
 
-def name_prefix_index(names: DataFrame, key_len: int = NAME_KEY_LEN) -> tuple[DataFrame, DataFrame]:
-    """Index the names of each conversation by their first characters.
 
-    Every name of a conversation gets a key of the same length: its shortest
-    name's length, at most ``key_len``.  Null and empty names are ignored.
+class NameMatcher:
+    """Tells whether a text contains any of some names, in one pass over the text.
 
-    Returns ``(index, shape)``: ``index`` is ``talker_id, _key, _name, _nlen``
-    and ``shape`` is ``_lt, _kl, _ml`` (conversation, key length, longest name),
-    one row per conversation, hinted for broadcast when its size check passes.
-    """
-    clean = (names.where(F.col("member").isNotNull() & (F.col("member") != ""))
-             .select("talker_id", F.col("member").alias("_name")).distinct()
-             .withColumn("_nlen", F.length("_name")))
-    shape = broadcast_if_small(
-        clean.groupBy(F.col("talker_id").alias("_lt"))
-        .agg(F.least(F.min("_nlen"), F.lit(key_len)).alias("_kl"), F.max("_nlen").alias("_ml")))
-    index = (clean.join(shape, F.col("talker_id") == F.col("_lt"))
-             .select("talker_id", F.substring("_name", F.lit(1), F.col("_kl")).alias("_key"),
-                     "_name", "_nlen"))
-    return index, shape
-
-
-def window_pattern(shortest, longest) -> Column:
-    """A pattern whose group 1, at every character, is the next ``shortest`` .. ``longest`` characters.
-
-    The lookahead matches nothing itself, so the matcher visits each position.
-    A window never starts on the second half of a surrogate pair, so every
-    window starts at a whole character, as Spark's string functions count.
-    """
-    return F.concat(F.lit("(?s)(?=([^\\x{DC00}-\\x{DFFF}].{"), (F.col(shortest) - 1).cast("string"),
-                    F.lit(","), (F.col(longest) - 1).cast("string"), F.lit("}))"))
-
-
-def name_mention_ids(msgs: DataFrame, names: DataFrame, id_col: str = "local_id",
-                     key_len: int = NAME_KEY_LEN) -> DataFrame:
-    """``id_col`` of every message whose content contains a name of its conversation.
-
-    One regular-expression pass over each text yields, at every position, a
-    window of the next characters, as many as the conversation's longest name
-    has.  The window's first characters (the conversation's key length) are
-    equi-joined with the name index on ``(talker_id, key)`` and each candidate
-    is confirmed by comparing the whole name with the start of the window.  The work per message follows its
-    length times the longest name, not the number of names in the
-    conversation, and the join spreads over ``(talker_id, key)`` when the
-    index is too large to broadcast.
+    All names are searched at once by an automaton, so the time does not depend
+    on their number.  With ``wildcards``, '%' in a name stands for any text and
+    '_' for any character: the automaton looks for the longest plain piece of such
+    a name, and only where it occurs is the whole name tried.
     """
-    index, shape = name_prefix_index(names, key_len)
-    index = broadcast_if_small(index)
-    texts = (msgs.where(F.col("content").isNotNull() & (F.length("content") > 0))
-             .select(id_col, "talker_id", "content")
-             .join(shape, F.col("talker_id") == F.col("_lt")))
-    at = texts.select(id_col, "talker_id", "_kl",
-                      F.explode(F.regexp_extract_all("content", window_pattern("_kl", "_ml"), 1))
-                      .alias("_win"))
-    hits = (at.withColumn("_key", F.substring("_win", F.lit(1), F.col("_kl")))
-            .join(index, ["talker_id", "_key"])
-            .where(F.substring("_win", F.lit(1), F.col("_nlen")) == F.col("_name")))
-    return hits.select(id_col).distinct()
-
-
-def drop_name_mentions(msgs: DataFrame, names: DataFrame, id_col: str = "local_id") -> DataFrame:
-    """Drop every message whose content contains a name of its conversation.
 
-    ``msgs`` has one row per ``id_col`` (rows with a null id are dropped);
-    ``names`` has columns ``talker_id, member``; null and empty names are
-    ignored.  Null content never matches, so it is kept.  The matching ids are found with a prefix index
-    (``name_mention_ids``) and removed with an anti-join on ``id_col``; when
-    ``msgs`` is already partitioned by ``id_col`` (as the deduplicated messages
-    are), neither side of that anti-join shuffles, and the matches, normally a
-    small set, are the hashed side.
-    """
-    # Both sides read the same filtered messages, so their plans match and the
-    # upstream shuffle (the dedupe, for example) runs once and is reused.
-    msgs = msgs.where(F.col(id_col).isNotNull())
-    ids = name_mention_ids(msgs, names, id_col)
-    return msgs.join(ids.hint("shuffle_hash"), id_col, "left_anti")
+    def __init__(self, names: Iterable[str], wildcards: bool = False):
+        self.always: list[re.Pattern] = []  # names without a plain piece
+        found: dict[str, list[re.Pattern] | None] = {}  # None: the piece is the whole name
+        for name in filter(None, names):
+            if not wildcards or not re.search("[%_]", name):
+                found[name] = None
+                continue
+            pattern = re.compile("".join({"%": ".*?", "_": "."}.get(c) or re.escape(c) for c in name), re.DOTALL)
+            piece = max(re.split("[%_]", name), key=len)
+            own = found.setdefault(piece, []) if piece else self.always
+            if own is not None:
+                own.append(pattern)
+        self.automaton = ahocorasick.Automaton()
+        for piece, patterns in found.items():
+            self.automaton.add_word(piece, (patterns,))
+        self.automaton.make_automaton()
+
+    def __call__(self, text: str | None) -> bool:
+        if text is None:
+            return False
+        hits = self.automaton.iter(text) if len(self.automaton) else ()
+        return (any(patterns is None or any(p.search(text) for p in patterns) for _, (patterns,) in hits)
+                or any(p.search(text) for p in self.always))
+
+
+def drop_name_mentions(msgs: DataFrame, names: DataFrame, sizes: DataFrame | None = None,
+                       wildcards: bool = False) -> DataFrame:
+    """Drop every message whose content contains a name of its conversation.
 
+    ``msgs`` has ``talker_id`` and ``content``, ``names`` has ``talker_id`` and
+    ``member``; null and empty names are ignored, and null content is kept.
+    Names match literally unless ``wildcards`` is set, which reads '%' and '_' in
+    them as SQL's LIKE does.  ``sizes`` (``talker_id``, ``rows``) tells about how
+    many messages each conversation has; without it they are counted.
 
-def topic_messages(msgs: DataFrame, raw: DataFrame) -> DataFrame:
+    Names and messages are shuffled by conversation and sorted so that a task
+    meets a conversation's names first and then streams its messages past them,
+    one row in and at most one row out.  Large conversations are dealt over
+    several tasks.
+    """
+    if sizes is None:
+        sizes = msgs.groupBy("talker_id").agg(F.count("*").alias("rows"))
+    # At most one row for every ROWS_PER_TASK messages, so the broadcast stays small.
+    parts = F.broadcast(sizes.where(F.col("rows") > ROWS_PER_TASK).select(
+        F.col("talker_id").alias("_t"), F.ceil(F.col("rows") / ROWS_PER_TASK).cast("int").alias("_parts")))
+    n_parts = F.coalesce("_parts", F.lit(1))
+    known = names.where("talker_id is not null and member <> ''").select("talker_id", "member").distinct()
+    known = known.join(parts, F.col("talker_id") == F.col("_t"), "left").select(
+        "talker_id", F.col("member").alias("_name"), F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("_part"),
+        F.lit(0).alias("_kind"))
+    texts = msgs.join(parts, F.col("talker_id") == F.col("_t"), "left").select(
+        *msgs.columns, F.pmod(F.xxhash64(*msgs.columns), n_parts).cast("int").alias("_part"), F.lit(1).alias("_kind"))
+    together = texts.unionByName(known, allowMissingColumns=True).repartition("talker_id", "_part")
+    width = len(msgs.columns)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        talker, listed, matcher = None, set(), None
+        for batch in batches:
+            talkers, kinds = batch["talker_id"].to_pylist(), batch["_kind"].to_pylist()
+            kept = np.ones(batch.num_rows, bool)
+            start = 0
+            for (own, kind), rows in groupby(zip(talkers, kinds, strict=True)):
+                end = start + sum(1 for _ in rows)
+                if own != talker:
+                    talker, listed, matcher = own, set(), None
+                if kind == 0:
+                    new = set(batch["_name"][start:end].to_pylist()) - listed
+                    listed |= new
+                    matcher = None if new else matcher
+                    kept[start:end] = False
+                elif listed:
+                    matcher = matcher or NameMatcher(listed, wildcards)
+                    kept[start:end] = [not matcher(text) for text in batch["content"][start:end].to_pylist()]
+                start = end
+            yield batch.select(range(width)).filter(pa.array(kept))
+
+    return together.sortWithinPartitions("talker_id", "_part", "_kind").mapInArrow(keep, msgs.schema)
+
+
+def conversation_sizes(raw: DataFrame) -> DataFrame:
+    """Rows of each conversation over all its exports."""
+    return raw.groupBy("talker_id").agg(F.count("*").alias("rows"))
+
+
+def topic_messages(msgs: DataFrame, raw: DataFrame, wildcards: bool = False) -> DataFrame:
     """Timed text messages that name no member of their conversation, with ``shifted_ts``.
 
     ``msgs`` is one row per message with ``ts``; ``raw`` is every export row,
     whose distinct sender names (any type or time) form the name list.
     """
-    texts = timed(msgs).where(F.col("msg_type") == TEXT)
-    kept = drop_name_mentions(texts, distinct_members(raw))
-    return kept.select("local_id", "talker_id", "remark", "content", "ts",
-                       night_shifted("ts").alias("shifted_ts"))
+    texts = timed(msgs).where(F.col("msg_type") == TEXT).select("local_id", "talker_id", "remark", "content", "ts")
+    kept = drop_name_mentions(texts, distinct_members(raw), conversation_sizes(raw), wildcards)
+    return kept.withColumn("shifted_ts", night_shifted("ts"))
 
 
 def clean_rows(rows: DataFrame, talkers: DataFrame, renames: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+import duckdb
 import pandas as pd
 
+from chatlens.operators import cleaning
 from chatlens.operators.cleaning import drop_name_mentions
 from chatlens.operators.messages import unique_messages
 
@@ -35,6 +39,33 @@ def test_drop_name_mentions_on_built_rows(spark):
     assert got == _brute(msgs, names)
 
 
+def test_thousands_of_names_over_several_tasks(spark, monkeypatch):
+    # Made-up names, one of them a single character, and made-up chat lines.
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 700)
+    rng = random.Random(1)
+    letters = "abcdefghijklmnop明天红小"
+    names = [(t, "".join(rng.choice(letters) for _ in range(rng.randint(5, 9)))) for t in (1, 2) for _ in range(4000)] + [(2, "é")]
+    msgs = [(i, 1 + i % 10 // 9, "".join(rng.choice(letters + "é") for _ in range(30)) + rng.choice(["", names[i % 8000][1]]))
+            for i in range(5000)]
+    got = drop_name_mentions(spark.createDataFrame(msgs, "local_id long, talker_id long, content string").repartition(7),
+                             spark.createDataFrame(names + names[:9], "talker_id long, member string"))
+    kept = [r[0] for r in got.collect()]
+    assert len(kept) == len(set(kept)) and set(kept) == _brute(msgs, names)
+
+
+def test_wildcards_in_names_match_as_like_does(spark):
+    # Made-up names and chat lines.
+    names = ["100%", "a_b", "__", "%x%y_", "明_天", "plain", ".*"]
+    texts = ["100", "at 100%", "aéb", "a\nb", "ab", "x then y!", "x then y", "yx", "明😀天", "plain", "c.*", "", "q", None]
+    for name in names:
+        msgs = spark.createDataFrame([(1, t) for t in texts], "talker_id long, content string")
+        got = drop_name_mentions(msgs, spark.createDataFrame([(1, name)], "talker_id long, member string"), wildcards=True)
+        table = pd.DataFrame({"content": texts})
+        like = duckdb.execute("SELECT content FROM \"table\" WHERE NOT coalesce(content LIKE '%' || $1 || '%', false)", [name]).fetchall()
+        assert table is not None and sorted(map(repr, got.select("content").collect())) == sorted(
+            f"Row(content={t!r})" for t, in like), name
+
+
 def test_drop_name_mentions_on_odd_tables(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/chat_messages.parquet")
     msgs = unique_messages(raw).select("local_id", "talker_id", "content")
