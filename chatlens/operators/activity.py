@@ -235,9 +235,12 @@ def member_activity_span(msgs: DataFrame) -> DataFrame:
 
 
 def message_length_stats(msgs: DataFrame) -> DataFrame:
-    """Text count and exact length statistics in code points per member."""
-    texts = msgs.where((F.col("msg_type") == TEXT) & F.col("content").isNotNull())
-    length = F.length("content").cast("long")
+    """Text count and exact length statistics per member.
+
+    ``msgs`` has each content's length in code points, ``length``, in place of the content.
+    """
+    texts = msgs.where((F.col("msg_type") == TEXT) & F.col("length").isNotNull())
+    length = F.col("length").cast("long")
     return (texts.groupBy(*KEY)
             .agg(F.count(F.lit(1)).alias("text_count"), F.sum(length).alias("total_length"),
                  F.max(length).alias("max_length"))

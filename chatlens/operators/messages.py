@@ -41,7 +41,17 @@ def incompleteness() -> Column:
     return F.shiftleft(flags, 56) + F.coalesce(F.col("export_id"), F.lit((1 << 56) - 1))
 
 
-def unique_messages(raw: DataFrame) -> DataFrame:
+def with_copy(raw: DataFrame, wanted: Column) -> DataFrame:
+    """All rows of the messages that have at least one ``wanted`` copy.
+
+    A job on a rare kind of message starts here, so that all others leave
+    before copies are merged.
+    """
+    ids = raw.where(wanted).select("local_id").distinct()
+    return raw.join(ids, "local_id", "left_semi")
+
+
+def unique_messages(raw: DataFrame, content: Column | None = None) -> DataFrame:
     """One row per ``local_id`` with ``ts`` added.
 
     Copies of a message normally agree in every column but ``export_id``.  When
@@ -51,12 +61,21 @@ def unique_messages(raw: DataFrame) -> DataFrame:
     ``local_id`` are exact copies, so this picks a single row).  Every column is
     an aggregate of its own, so those that a job does not use are never
     shuffled; of an unused text only the check for null is left, in the scan.
+    A job that needs little of the texts passes that as ``content``, to be
+    carried in their place.
     """
     cols = [c for c in raw.columns if c != "local_id"] + ["ts"]
     ordered = with_ts(raw).withColumn("_order", incompleteness())
+    if content is not None:
+        ordered = ordered.withColumn("content", content)
     return ordered.groupBy("local_id").agg(*[F.min_by(c, "_order").alias(c) for c in cols])
 
 
+def message_lengths(raw: DataFrame) -> DataFrame:
+    """One row per message with the ``length`` of its content in code points in place of the content."""
+    return unique_messages(raw, F.length("content")).withColumnRenamed("content", "length")
+
+
 def first_copies(rows: DataFrame) -> DataFrame:
     """One row per ``local_id``: of the given rows, the copy with the smallest ``export_id``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.operators import activity as act
 from chatlens.operators import notices as nt
-from chatlens.operators.messages import as_members, timed, timed_members, unique_messages
+from chatlens.operators.messages import as_members, message_lengths, timed, timed_members, unique_messages
 from chatlens.session import new_work_dir
 from chatlens.sources.csv import read_written_csv, sink_csv
 from chatlens.sources.tables import read_table
@@ -29,28 +29,28 @@ def _unique(spark, base_dir):
 
 def recall_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """System notices counted per quoted name and ranked per conversation."""
-    return nt.recall_leaderboard(_unique(spark, base_dir))
+    return nt.recall_leaderboard(nt.notice_messages(_raw(spark, base_dir)))
 
 
 def recall_counts_by_marker(spark: SparkSession, base_dir: str) -> DataFrame:
     """True recall notices (containing 撤回) per quoted name."""
-    return nt.recall_counts(_unique(spark, base_dir), nt.RECALL_MARKER, count_name="recall_count")
+    return nt.recall_counts(nt.notice_messages(_raw(spark, base_dir)), nt.RECALL_MARKER, count_name="recall_count")
 
 
 def recall_rate_by_member(spark: SparkSession, base_dir: str) -> DataFrame:
-    return nt.recall_rate_by_member(_unique(spark, base_dir))
+    return nt.recall_rate_by_member(unique_messages(_raw(spark, base_dir), nt.notice_text()))
 
 
 def pat_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return nt.pat_pairs(_unique(spark, base_dir))
+    return nt.pat_pairs(nt.notice_messages(_raw(spark, base_dir)))
 
 
 def invite_edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return nt.invite_edges(_unique(spark, base_dir))
+    return nt.invite_edges(nt.notice_messages(_raw(spark, base_dir)))
 
 
 def shared_link_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return nt.shared_link_hosts(_unique(spark, base_dir))
+    return nt.shared_link_hosts(nt.link_messages(_raw(spark, base_dir)))
 
 
 def member_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def member_activity_span(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return act.message_length_stats(as_members(_unique(spark, base_dir)))
+    return act.message_length_stats(as_members(message_lengths(_raw(spark, base_dir))))
 
 
 def members_across_talkers(spark: SparkSession, base_dir: str) -> DataFrame:
