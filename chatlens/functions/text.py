@@ -43,6 +43,11 @@ def quoted_name(content, keep_quotes: bool = True) -> Column:
     return F.when(span == "", span).otherwise(F.substring(span, F.lit(2), F.length(span) - 2))
 
 
+def is_whole(text) -> Column:
+    """Whether a text is a whole number of at most 64 bits: ASCII digits, perhaps after a minus sign."""
+    return _c(text).rlike(r"^-?[0-9]+\z") & _c(text).try_cast("bigint").isNotNull()
+
+
 def strip_ascii_alnum(content) -> Column:
     return F.regexp_replace(_c(content), ASCII_ALNUM, "")
 

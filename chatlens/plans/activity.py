@@ -8,7 +8,7 @@ from chatlens.operators import activity as act
 from chatlens.operators import notices as nt
 from chatlens.operators.messages import as_members, message_lengths, timed, timed_members, unique_messages
 from chatlens.session import new_work_dir
-from chatlens.sources.csv import read_written_csv, sink_csv
+from chatlens.sources.csv import sink_csv
 from chatlens.sources.tables import read_table
 
 # The fixed date tenure is measured to in the reports, so results are reproducible.
@@ -63,9 +63,9 @@ def member_report_night_shifted(spark: SparkSession, base_dir: str) -> DataFrame
     return act.member_report(_members(spark, base_dir), as_of=REPORT_AS_OF, shift_nights=True)
 
 
-def write_member_report(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the member report as one folder of CSV with a header and no index column."""
-    sink_csv(member_report(spark, base_dir), out_dir)
+def write_member_report(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the member report as one folder of CSV with a header and no index column, and read it back."""
+    return sink_csv(member_report(spark, base_dir), out_dir)
 
 
 def member_report_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,10 +75,7 @@ def member_report_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame
     and is read back with its own schema; the result equals
     ``member_report`` row for row, nulls and empty strings kept apart.
     """
-    report = member_report(spark, base_dir)
-    path = new_work_dir(spark, "member-report-csv")
-    sink_csv(report, path)
-    return read_written_csv(spark, path, report.schema)
+    return write_member_report(spark, base_dir, new_work_dir(spark, "member-report-csv"))
 
 
 def distinct_members(spark: SparkSession, base_dir: str) -> DataFrame:

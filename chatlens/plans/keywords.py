@@ -15,6 +15,7 @@ from chatlens.operators import keywords as kw
 from chatlens.operators.cleaning import topic_messages
 from chatlens.operators.messages import TEXT, text_messages, unique_messages
 from chatlens.operators.segment import Dictionary, tokens
+from chatlens.session import new_work_dir
 from chatlens.sources.csv import sink_csv
 from chatlens.sources.tables import read_table
 
@@ -55,10 +56,20 @@ def period_word_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return kw.period_word_frequencies(occurrences(spark, base_dir), "month")
 
 
-def hot_topics_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     return kw.hot_topics(occurrences(spark, base_dir), "month")
 
 
+def write_hot_topics(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the long monthly hot-topic table as Parquet, and read it back."""
+    monthly_topics(spark, base_dir).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def hot_topics_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return write_hot_topics(spark, base_dir, new_work_dir(spark, "hot-topics"))
+
+
 def hot_topics_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     return kw.hot_topics(occurrences(spark, base_dir), "week")
 
@@ -67,18 +78,13 @@ def hot_topics_all_grains(spark: SparkSession, base_dir: str) -> DataFrame:
     return kw.hot_topics_all_grains(occurrences(spark, base_dir))
 
 
-def hot_topics_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kw.hot_topics_wide(hot_topics_monthly(spark, base_dir))
-
+def write_hot_topics_matrix(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the wide monthly hot-topic table as CSV with a header, and read it back."""
+    return sink_csv(kw.hot_topics_wide(monthly_topics(spark, base_dir)), out_dir)
 
-def write_hot_topics(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the long monthly hot-topic table as Parquet."""
-    hot_topics_monthly(spark, base_dir).write.mode("overwrite").parquet(out_dir)
 
-
-def write_hot_topics_matrix(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the wide monthly hot-topic table as CSV with a header."""
-    sink_csv(hot_topics_matrix(spark, base_dir), out_dir)
+def hot_topics_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return write_hot_topics_matrix(spark, base_dir, new_work_dir(spark, "hot-topics-matrix"))
 
 
 def rising_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
