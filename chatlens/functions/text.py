@@ -24,9 +24,11 @@ INVITE_NOTICE = r'^"([^"]+)"邀请"([^"]+)"加入了群聊$'
 ASCII_ALNUM = r"[0-9a-zA-Z]"
 # A maximal run of Han characters (Unicode script Han).
 HAN_RUN = r"\p{IsHan}+"
+# A maximal run of letters and digits of any other script.
+OTHER_WORD = r"[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 # A word-cloud token: a letter, digit or underscore, then letters, digits,
 # underscores or apostrophes.
-CLOUD_TOKEN = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
+CLOUD_TOKEN = r"[\p{L}\p{Nd}_][\p{L}\p{Nd}_']*"
 # Characters removed after an @-mention of a listed name, and what they may not contain.
 MENTION_TRAILING = 8
 
@@ -57,6 +59,11 @@ def han_runs(content) -> Column:
     return F.regexp_extract_all(_c(content), F.lit(HAN_RUN), 0)
 
 
+def other_words(content) -> Column:
+    """Array of the words of a text that are not written in Han characters, in order."""
+    return F.regexp_extract_all(_c(content), F.lit(OTHER_WORD), 0)
+
+
 def java_literal(text: str) -> str:
     """Quote a string so that a Java regular expression matches it literally."""
     return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.timefmt import GRAINS, period_number, period_label
+from chatlens.functions.text import other_words
+from chatlens.functions.timefmt import GRAINS, night_shifted, period_label, period_number
 from chatlens.operators.common import broadcast_if_small, ranked
-from chatlens.operators.segment import Dictionary, keyword_text, tokens
+from chatlens.operators.segment import Dictionary, keyword_text, tokens, with_words
 
 KEYWORD_MIN_LEN = 3
 KEYWORD_MAX_LEN = 7
@@ -46,14 +47,19 @@ def is_keyword_length(word: Column, shortest: int = KEYWORD_MIN_LEN, longest: in
 
 
 def segmented_words(messages: DataFrame, dictionary: Dictionary,
-                    keep: tuple = ("local_id", "talker_id", "remark", "ts")) -> DataFrame:
+                    keep: tuple = ("local_id", "talker_id", "remark", "ts"), strip_ascii: bool = True) -> DataFrame:
     """Every segmented word of the messages' content after ASCII letters and digits are deleted.
 
     No length or stop filter; one row per occurrence with ``pos`` from 1.
+    Without ``strip_ascii`` the text is left as it is, and words of other scripts
+    than Han follow those of a message's Han text.
     """
-    prepared = messages.where(F.col("content").isNotNull()).select(
-        *keep, keyword_text("content").alias("_text"))
-    return tokens(prepared, dictionary, "_text", keep)
+    texts = messages.where(F.col("content").isNotNull())
+    if strip_ascii:
+        return tokens(texts.select(*keep, keyword_text("content").alias("_text")), dictionary, "_text", keep)
+    words = with_words(texts.select(*keep, "content"), dictionary, F.col("content"), "_w").select(
+        *keep, F.posexplode(F.concat("_w", other_words("content"))).alias("pos", "word"))
+    return words.withColumn("pos", F.col("pos") + 1)
 
 
 def keyword_occurrences(messages: DataFrame, dictionary: Dictionary, stop_words: DataFrame,
@@ -63,12 +69,13 @@ def keyword_occurrences(messages: DataFrame, dictionary: Dictionary, stop_words:
 
 
 def unstopped_words(messages: DataFrame, dictionary: Dictionary, stops: DataFrame, keep: tuple,
-                    shortest: int = KEYWORD_MIN_LEN, longest: int = KEYWORD_MAX_LEN) -> DataFrame:
+                    shortest: int = KEYWORD_MIN_LEN, longest: int = KEYWORD_MAX_LEN,
+                    strip_ascii: bool = True) -> DataFrame:
     """Segmented words of the given lengths that are not in ``stops`` (one column, ``word``).
 
     The stop set is a small side input; it is broadcast after a size check.
     """
-    words = segmented_words(messages, dictionary, keep).where(is_keyword_length(F.col("word"), shortest, longest))
+    words = segmented_words(messages, dictionary, keep, strip_ascii).where(is_keyword_length(F.col("word"), shortest, longest))
     return words.join(broadcast_if_small(stops), "word", "left_anti")
 
 
@@ -100,6 +107,21 @@ def hot_topics(occ: DataFrame, grain: str = "month", k: int = HOT_TOPICS_K) -> D
     return top_words(period_word_frequencies(occ, grain), ("talker_id", "period"), k)
 
 
+def hot_topic_report(messages: DataFrame, dictionary: Dictionary, stops: DataFrame, grain: str = "month",
+                     k: int = HOT_TOPICS_K, shortest: int = KEYWORD_MIN_LEN, longest: int = KEYWORD_MAX_LEN,
+                     shift_nights: bool = False, strip_ascii: bool = True) -> DataFrame:
+    """Top ``k`` keywords per conversation and period, with all choices open.
+
+    ``messages`` are topic messages and ``stops`` is a one-column frame, as
+    ``stop_set`` or ``sources.scan_stopwords`` give it.  Words have ``shortest`` to
+    ``longest`` characters.  ``shift_nights`` counts the hours until 06:00 toward
+    the day before; ``strip_ascii=False`` keeps words in Latin script.
+    """
+    when = night_shifted("ts") if shift_nights else F.col("ts")
+    timed = messages.select("talker_id", "content", when.alias("ts"))
+    return hot_topics(unstopped_words(timed, dictionary, stops, ("talker_id", "ts"), shortest, longest, strip_ascii), grain, k)
+
+
 def hot_topics_all_grains(occ: DataFrame, k: int = HOT_TOPICS_K) -> DataFrame:
     """Top ``k`` keywords per conversation and period at all five grains, one table.
 

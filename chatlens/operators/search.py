@@ -14,23 +14,24 @@ from pyspark.sql import functions as F
 
 from chatlens.operators.common import ranked
 from chatlens.operators.messages import TEXT, first_copies
-from chatlens.operators.segment import Dictionary, segment_column
+from chatlens.operators.segment import Dictionary, with_words
 
 SATURATION = 1.2  # how soon repeats of a word stop adding to the score
 LENGTH_WEIGHT = 0.75  # how much long messages are marked down
 
 
-def search_words(text: str, dictionary: Dictionary) -> Column:
-    """Han words of a text column, and its runs of ASCII letters and digits in lower case."""
+def with_search_words(df: DataFrame, text: str, dictionary: Dictionary) -> DataFrame:
+    """Add ``words``: the Han words of a text column, and its runs of ASCII letters and digits in lower case."""
     ascii_runs = F.regexp_extract_all(text, F.lit("([0-9A-Za-z]+)"), 1)
-    return F.concat(segment_column(dictionary, F.col(text)), F.transform(ascii_runs, F.lower))
+    segmented = with_words(df, dictionary, F.col(text))
+    return segmented.withColumn("words", F.concat("words", F.transform(ascii_runs, F.lower)))
 
 
 def write_word_index(raw: DataFrame, dictionary: Dictionary, path: str) -> None:
     """Index every text message under ``path``: ``words`` and, for the average length, ``sizes``."""
     texts = first_copies(raw.where((F.col("msg_type") == TEXT) & F.col("content").isNotNull())
                          .select("local_id", "export_id", "talker_id", "content"))
-    found = texts.select("local_id", "talker_id", search_words("content", dictionary).alias("words"))
+    found = with_search_words(texts, "content", dictionary)
     rows = found.select("local_id", "talker_id", F.size("words").alias("length"), F.explode("words").alias("word"))
     counts = rows.groupBy("word", "local_id", "talker_id", "length").agg(F.count(F.lit(1)).alias("freq"))
     counts.repartitionByRange("word", "local_id").sortWithinPartitions("word", "local_id").write.parquet(f"{path}/words")
@@ -47,7 +48,7 @@ def search(spark: SparkSession, path: str, queries: Sequence[str], dictionary: D
     rare words, for repeats, and in short messages (the BM25 formula).
     """
     asked = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string")
-    terms = asked.select("query", F.explode(F.array_distinct(search_words("query", dictionary))).alias("word")).collect()
+    terms = with_search_words(asked, "query", dictionary).select("query", F.explode(F.array_distinct("words")).alias("word")).collect()
     wanted = spark.createDataFrame(terms, "query string, word string")
     hits = spark.read.parquet(f"{path}/words").where(F.col("word").isin([t["word"] for t in terms]))
     messages, mean_length = spark.read.parquet(f"{path}/sizes").select("messages", "mean_length").first()

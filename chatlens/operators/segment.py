@@ -6,13 +6,15 @@ character (frequency 1 when it is not in the dictionary), and ``F`` is the sum
 of all dictionary frequencies.  When two sequences score the same, the one
 whose first differing word is longer wins.
 
-The dictionary is a side input of bounded size (a few thousand to a few
-hundred thousand words).  Its row count is checked, then it is shipped once
-to every executor as a broadcast variable; the text itself never leaves the
-executors.  The best split of a run depends only on the run, so each Python
-worker keeps a bounded cache of runs it has already split: chat text repeats
-a great deal.  Han runs are found JVM-side (``functions.text.han_runs``), so
-the Python step only sees arrays of runs.
+Up to ``DICT_ROW_LIMIT`` words the dictionary is shipped once to every executor
+as a broadcast variable.  The best split of a run depends only on the run, so
+each Python worker keeps a bounded cache of runs it has already split: chat
+text repeats a great deal.  A larger dictionary stays a table: the substrings of
+every different text are joined with it, and each text is split with the
+entries that occur in it, which are all that matter to it.
+
+Han runs are found JVM-side (``functions.text.han_runs``), so the Python step
+only sees arrays of runs.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from __future__ import annotations
 import math
 import uuid
 from collections import OrderedDict
+from collections.abc import Iterable
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +32,7 @@ from pyspark.sql.functions import pandas_udf
 
 from chatlens.functions.text import han_runs, strip_ascii_alnum
 
-# Largest dictionary accepted for broadcasting; beyond this, pass a smaller one.
+# Largest dictionary that is broadcast; a larger one is joined.
 DICT_ROW_LIMIT = 5_000_000
 # Runs whose split each Python worker remembers.
 RUN_CACHE_SIZE = 200_000
@@ -37,44 +41,43 @@ SCORE_TOLERANCE = 1e-9
 
 
 class Dictionary:
-    """Word frequencies for segmentation, broadcast once per session use."""
+    """Word frequencies for segmentation."""
 
-    def __init__(self, spark: SparkSession, words: DataFrame,
-                 row_limit: int = DICT_ROW_LIMIT):
+    def __init__(self, spark: SparkSession, words: DataFrame, row_limit: int = DICT_ROW_LIMIT):
         """``words`` has columns ``word`` and ``freq``; frequencies must be positive."""
-        n = words.count()
-        if n > row_limit:
-            raise ValueError(f"dictionary has {n} rows, more than the broadcast limit {row_limit}")
-        rows = words.select("word", F.col("freq").cast("long")).collect()
-        freqs = {r["word"]: int(r["freq"]) for r in rows if r["word"]}
-        self.total = sum(freqs.values())
-        self.max_len = max((len(w) for w in freqs), default=1)
-        self.size = len(freqs)
-        self.token = uuid.uuid4().hex
-        self._bc = spark.sparkContext.broadcast((self.token, freqs, self.total, self.max_len))
+        self.words = words.where("word <> ''").groupBy("word").agg(F.max(F.col("freq").cast("long")).alias("freq"))
+        self.size, self.total, self.max_len = self.words.agg(
+            F.count("*"), F.coalesce(F.sum("freq"), F.lit(0)), F.coalesce(F.max(F.length("word")), F.lit(1))).first()
+        self._bc = None
+        if self.size <= row_limit:
+            freqs = {r["word"]: r["freq"] for r in self.words.collect()}
+            self._bc = spark.sparkContext.broadcast((uuid.uuid4().hex, freqs, self.total, self.max_len))
+
+    @property
+    def is_broadcast(self) -> bool:
+        return self._bc is not None
 
     def segment_runs(self) -> "pandas_udf":
         """A pandas UDF from ``array<string>`` of Han runs to ``array<string>`` of words."""
+        if not self.is_broadcast:
+            raise ValueError(f"{self.size} words are too many for a column expression; use with_words")
         bc = self._bc
 
         @pandas_udf("array<string>")
         def segment(runs: pd.Series) -> pd.Series:
-            split = _splitter(bc)
-            out = []
-            for arr in runs:
-                if arr is None:
-                    out.append(None)
-                    continue
-                words: list[str] = []
-                for run in arr:
-                    words.extend(split(run))
-                out.append(words)
-            return pd.Series(out, dtype=object)
+            return _words_of(runs, repeat(_splitter(bc)))
 
         return segment
 
     def destroy(self) -> None:
-        self._bc.unpersist()
+        if self.is_broadcast:
+            self._bc.unpersist()
+
+
+def _words_of(runs: pd.Series, splits: Iterable) -> pd.Series:
+    """The words of every array of runs, each split by its own function."""
+    return pd.Series([None if own is None else [word for run in own for word in split(run)]
+                      for own, split in zip(runs, splits)], dtype=object)
 
 
 _SPLITTERS: dict = {}
@@ -155,13 +158,39 @@ def segment_column(dictionary: Dictionary, text) -> Column:
     return dictionary.segment_runs()(han_runs(text))
 
 
+def with_words(df: DataFrame, dictionary: Dictionary, text: Column, name: str = "words") -> DataFrame:
+    """Add the words of all Han runs of ``text``, in text order; null text gives null."""
+    if dictionary.is_broadcast:
+        return df.withColumn(name, segment_column(dictionary, text))
+    # Texts are told apart by a digest, so that each is looked up once and travels once.
+    rows = df.withColumn("_runs", han_runs(text)).withColumn("_key", F.md5(F.to_json(F.struct("_runs"))))
+    longest, total = dictionary.max_len, dictionary.total
+
+    def substrings(run: Column) -> Column:
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.length(run)), lambda i: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(longest), F.length(run) - i + 1)), lambda n: F.substring(run, i, n))))
+
+    pieces = rows.where(F.size("_runs") > 0).select("_key", "_runs").dropDuplicates(["_key"]).select(
+        "_key", F.explode(F.array_distinct(F.flatten(F.transform("_runs", substrings)))).alias("word"))
+    known = pieces.join(dictionary.words, "word").groupBy(F.col("_key").alias("_k")).agg(
+        F.collect_list("word").alias("_words"), F.collect_list("freq").alias("_freqs"))
+
+    @pandas_udf("array<string>")
+    def split(runs: pd.Series, words: pd.Series, freqs: pd.Series) -> pd.Series:
+        own = ({} if w is None else dict(zip(w, map(int, f), strict=True)) for w, f in zip(words, freqs, strict=True))
+        return _words_of(runs, (make_splitter(d, total, longest) for d in own))
+
+    joined = rows.join(known, F.col("_key") == F.col("_k"), "left").withColumn(name, split("_runs", "_words", "_freqs"))
+    return joined.drop("_runs", "_key", "_k", "_words", "_freqs")
+
+
 def tokens(df: DataFrame, dictionary: Dictionary, text_col: str = "content",
            keep: tuple = ()) -> DataFrame:
     """One row per word occurrence: ``keep`` columns, ``pos`` from 1, ``word``.
 
     Rows with null text give no tokens.
     """
-    seg = df.where(F.col(text_col).isNotNull()).select(
-        *keep, segment_column(dictionary, F.col(text_col)).alias("_w"))
+    texts = df.where(F.col(text_col).isNotNull()).select(*keep, F.col(text_col).alias("_t"))
+    seg = with_words(texts, dictionary, F.col("_t"), "_w")
     return seg.select(*keep, F.posexplode("_w").alias("pos", "word")).withColumn(
         "pos", (F.col("pos") + 1).cast("int"))

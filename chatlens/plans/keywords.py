@@ -70,6 +70,17 @@ def hot_topics_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_hot_topics(spark, base_dir, new_work_dir(spark, "hot-topics"))
 
 
+def mixed_script_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly hot topics with Latin words counted beside Chinese ones, nights belonging to the evening before.
+
+    For conversations that mix languages: words of 2 to 15 characters, less the
+    base and word-cloud stop words, which include common English ones.
+    """
+    return kw.hot_topic_report(topic_rows(spark, base_dir), dictionary(spark, base_dir),
+                               kw.stop_set(read_table(spark, base_dir, "stop_words"), "cloud"),
+                               shortest=2, longest=15, shift_nights=True, strip_ascii=False)
+
+
 def hot_topics_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
     return kw.hot_topics(occurrences(spark, base_dir), "week")
 

@@ -20,7 +20,7 @@ from chatlens.operators.segment import make_splitter
 STRICT = re.compile(r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$")
 HAN = regex.compile(r"\p{Han}+")
 ASCII_ALNUM = re.compile(r"[0-9a-zA-Z]")
-CLOUD_TOKEN = regex.compile(r"[\p{L}\p{N}_][\p{L}\p{N}_']*")
+CLOUD_TOKEN = regex.compile(r"[\p{L}\p{Nd}_][\p{L}\p{Nd}_']*")
 
 
 def parse_time(s):
