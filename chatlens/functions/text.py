@@ -7,8 +7,6 @@ several line separators, so the patterns spell out Unicode classes instead.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,45 +62,25 @@ def other_words(content) -> Column:
     return F.regexp_extract_all(_c(content), F.lit(OTHER_WORD), 0)
 
 
-def java_literal(text: str) -> str:
-    """Quote a string so that a Java regular expression matches it literally."""
-    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-
-
-def mention_pattern(name: str, trailing: int = MENTION_TRAILING) -> str:
-    """'@' + the literal name + exactly ``trailing`` characters that are not a line feed."""
-    return "@" + java_literal(name) + "[^\\n]{" + str(trailing) + "}"
-
-
 def strip_mentions_expr(content, names_col, trailing: int = MENTION_TRAILING) -> Column:
     """Delete '@name' plus ``trailing`` characters for each non-null name, in list order.
 
     ``names_col`` is an ``array<string>`` column (for example the mention list of
     the message's conversation).  Each name is applied to the text left by the
     previous ones.  Null content and a null list leave the text unchanged.
+    A name is searched as plain text first; only where it is mentioned does a
+    regular expression, built for that name, find what to delete.
     """
     names = F.filter(_c(names_col), lambda n: n.isNotNull())
     suffix = "[^\\n]{" + str(trailing) + "}"
 
     def step(text, name):
         quoted = F.concat(F.lit("\\Q"), F.replace(name, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
-        return F.regexp_replace(text, F.concat(F.lit("@"), quoted, F.lit(suffix)), F.lit(""))
-
-    return F.when(names_col_is_usable(names_col), F.aggregate(names, _c(content), step)).otherwise(_c(content))
+        cut = F.regexp_replace(text, F.concat(F.lit("@"), quoted, F.lit(suffix)), F.lit(""))
+        return F.when(F.contains(text, F.concat(F.lit("@"), name)), cut).otherwise(text)
 
-
-def names_col_is_usable(names_col) -> Column:
-    return _c(names_col).isNotNull() & (F.size(_c(names_col)) > 0)
-
-
-def strip_mentions_literal(content, names: Sequence[str | None],
-                           trailing: int = MENTION_TRAILING) -> Column:
-    """The same deletion for a fixed, driver-side list of names."""
-    out = _c(content)
-    for name in names:
-        if name:
-            out = F.regexp_replace(out, mention_pattern(name, trailing), "")
-    return out
+    may_mention = _c(names_col).isNotNull() & _c(content).contains("@")
+    return F.when(may_mention, F.aggregate(names, _c(content), step)).otherwise(_c(content))
 
 
 def cloud_tokens_expr(content) -> Column:
@@ -112,8 +90,3 @@ def cloud_tokens_expr(content) -> Column:
                                                  F.substring(t, F.lit(1), F.length(t) - 2))
                            .otherwise(t))
     return F.filter(stripped, lambda t: (t != "") & ~t.rlike(r"^\p{Nd}+$"))
-
-
-def like_escape(text: str) -> str:
-    """Escape a literal for SQL LIKE with the default backslash escape."""
-    return re.sub(r"([\\%_])", r"\\\1", text)
