@@ -1,17 +1,21 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words from its weight.  A document of a
-source whose target is r times its size is expected r times in the mix: it gets
-the whole part of r as certain copies, and the remaining fraction is its
-inclusion probability for one more.  For that last copy documents are ranked by
-their random odds divided by their inclusion odds (Pareto order sampling), and
-the lowest ranks are taken until the source's words are reached; one document
-of fitting size then closes the gap.  The cut is found from two levels of
-histograms over the ranks, never by sorting a source.
+Every source gets a target number of words from its weight.  Within a source,
+long documents are taken rather more often than short ones, as they hold more
+connected text: a document's expected number of copies grows with the fourth root
+of its length, up to ``max_copies``, and is scaled so that the source expects its
+target.  The whole part of that number is certain; the rest is the document's
+inclusion probability for one more copy.  For that copy the documents of a source
+are ranked by their random odds divided by their inclusion odds (Pareto order
+sampling) and taken in this order, each if it still fits into the words wanted.
+
+No source is sorted for this: sums over bins of ranks tell how far its documents
+fit, and finer bins find the first one that does not.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +23,9 @@ from chatlens.llm.common import WORD_PATTERN, read, saved, unit_draw, without
 
 MAX_COPIES = 3.0
 SEED = 17
-# The rank axis is cut into LEVEL bins, and the bin that holds the cut into LEVEL more.
-LEVEL = 4096
+# Ranks are whole numbers of this many bits, searched BIN_BITS at a time.
+RANK_BITS = 42
+BIN_BITS = 14
 ADDED = ["size", "source_size", "target", "copies"]
 
 
@@ -62,9 +67,89 @@ def source_targets(sizes: DataFrame, max_copies: float = MAX_COPIES) -> DataFram
 
 
 def _rank(pi: Column, draw: Column) -> Column:
-    """Random odds over inclusion odds, mapped from (0, inf) to (0, 1) in the same order."""
+    """Random odds over inclusion odds, mapped from (0, inf) to whole numbers below 2^RANK_BITS in the same order."""
     odds = draw * (1 - pi)
-    return odds / (odds + pi * (1 - draw))
+    return F.floor(odds / (odds + pi * (1 - draw)) * F.lit(float(2 ** RANK_BITS)))
+
+
+def _length_class(size: Column) -> Column:
+    """Documents of a class differ in length by less than a factor of two."""
+    return F.floor(F.log2(F.greatest(size, F.lit(1)))).cast("int")
+
+
+def expected_copies(lengths: DataFrame, max_copies: float = MAX_COPIES) -> DataFrame:
+    """Add ``times``, the copies expected of each document of a length class, so that its source expects its target.
+
+    ``lengths``: source, target, class and the ``words`` of the class.  Classes are
+    filled up from the longest: those that would go above ``max_copies`` stay there,
+    and the others share what is left.
+    """
+    lean = F.pow(F.lit(2.0), F.col("class") / 4)
+    source = Window.partitionBy("source")
+    longer = source.orderBy(F.desc("class")).rowsBetween(Window.unboundedPreceding, -1)
+    shorter = source.orderBy(F.desc("class")).rowsBetween(0, Window.unboundedFollowing)
+    # How often a class is taken per unit of ``lean`` if all longer ones are full.
+    share = ((F.col("target") - F.lit(max_copies) * F.coalesce(F.sum("words").over(longer), F.lit(0)))
+             / F.sum(F.col("words") * lean).over(shorter))
+    shared = lengths.withColumn("_share", share).withColumn("_fits", F.col("_share") * lean <= max_copies)
+    # The first class that fits sets the share of all shorter ones.
+    first = F.max(F.when(F.col("_fits"), F.struct("class", "_share"))).over(source)
+    times = F.when(F.col("class") <= first["class"], first["_share"] * lean).otherwise(F.lit(max_copies))
+    return shared.withColumn("times", F.greatest(times, F.lit(0.0))).drop("_share", "_fits")
+
+
+def _first_too_many(ranks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per source, the rank ``stop`` of the first document that does not fit, and the ``gap`` left before it.
+
+    ``ranks``: source, size and rank.  ``wanted``: source and the words ``gap``
+    wanted of it.  Sources whose documents all fit have no row.
+    """
+    state = wanted.select(F.col("source").alias("_s"), F.col("gap").alias("_gap"), F.lit(0).cast("long").alias("_at"))
+    for level in range(RANK_BITS // BIN_BITS - 1, -1, -1):
+        inside = ranks.join(state, F.col("source").eqNullSafe(F.col("_s"))).where(
+            F.shiftright("rank", (level + 1) * BIN_BITS) == F.col("_at"))
+        bins = inside.groupBy("_s", "_gap", F.shiftright("rank", level * BIN_BITS).alias("_bin")).agg(
+            F.sum("size").alias("_n")).withColumn("_sum", F.sum("_n").over(Window.partitionBy("_s").orderBy("_bin")))
+        left = (F.col("_gap") - F.col("_sum") + F.col("_n")).alias("_gap")
+        full = bins.where(F.col("_sum") > F.col("_gap")).groupBy("_s").agg(F.min(F.struct("_bin", left)).alias("_f"))
+        state = saved(full.select("_s", "_f._gap", F.col("_f._bin").alias("_at")), "source-bins")
+    return state.select(F.col("_s").alias("source"), F.col("_at").alias("stop"), F.col("_gap").alias("gap"))
+
+
+def _fill_gap(documents: pd.DataFrame) -> pd.DataFrame:
+    """The documents that fit, taken in the order of their ranks."""
+    documents = documents.sort_values(["rank", "size"])
+    gap, taken = documents["gap"].iloc[0], []
+    for words in documents["words"]:
+        taken.append(words <= gap)
+        gap -= words * taken[-1]
+    return documents.loc[taken, ["source", "size", "rank"]]
+
+
+def fitting_documents(ranks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per source, which ranks are ``taken``: stretches of them, some for documents of one ``size`` only.
+
+    They hold the documents that fit when a source's documents are taken in the
+    order of their ranks, each if it does not exceed the words left.  Up to the
+    first that does not fit, all are taken.  What is left then is less than one
+    document, and of every size s only the next gap / s documents can still
+    matter: so few rows that one task per source looks at them.
+    """
+    stops = _first_too_many(ranks, wanted)
+    largest = stops.agg(F.max("gap")).first()[0] or 0
+    behind = ranks.join(stops.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).where(
+        (F.col("rank") > F.col("stop")) & (F.col("size") <= F.col("gap")))
+    # Repeated rows share a rank and are taken together.
+    alike = behind.groupBy("source", "size", "rank", "gap").agg(F.sum("size").alias("words"))
+    nth = F.row_number().over(Window.partitionBy("source", "size").orderBy("rank"))
+    near = alike.withColumn("nth", nth).where((F.col("nth") <= F.lit(int(largest) + 1)) & (F.col("nth") * F.col("size") <= F.col("gap")))
+    more = near.drop("nth").groupBy("source").applyInPandas(_fill_gap, "source string, size long, rank long")
+    all_before = wanted.join(stops.select(F.col("source").alias("_s"), "stop"), F.col("source").eqNullSafe(F.col("_s")), "left")
+    stretches = all_before.select("source", F.struct(
+        F.lit(None).cast("long").alias("size"), F.lit(-1).cast("long").alias("after"),
+        F.coalesce("stop", F.lit(1 << RANK_BITS)).alias("stop")).alias("t"))
+    singles = more.select("source", F.struct("size", (F.col("rank") - 1).alias("after"), (F.col("rank") + 1).alias("stop")).alias("t"))
+    return saved(stretches.unionByName(singles).groupBy("source").agg(F.collect_list("t").alias("taken")), "source-cuts")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, max_copies: float = MAX_COPIES,
@@ -74,66 +159,39 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_copies: float = MAX_COP
     ``docs`` needs ``doc_id``, ``text`` and ``source`` (null is a source of its
     own); ``weights`` holds one positive ``weight`` per ``source``.  Adds
     ``size`` (words), ``source_size``, ``target`` and ``copies``, replacing
-    columns of these names.  Draws depend on the seed, id, source and size, so
-    reruns agree; repeated rows share one draw and are taken equally often.
-    Documents without words are never taken.
+    columns of these names.  A source misses its target by less than the size of
+    any document that could be added to it.  Draws depend on the seed, id, source
+    and size, so reruns agree; repeated rows share one draw and are taken equally
+    often.  Documents without words are never taken.
     """
     draw = unit_draw(F.col("doc_id"), F.col("source"), F.col("size"), seed=seed)
     skinny = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-                   .select("source", "size", draw.alias("draw")), "sizes")
-    sizes = saved(skinny.groupBy("source").agg(F.sum("size").alias("source_size"))
+                   .select("source", "size", draw.alias("draw"), _length_class(F.col("size")).alias("class")), "sizes")
+    lengths = saved(skinny.groupBy("source", "class").agg(F.sum("size").alias("words")), "source-lengths")
+    sizes = saved(lengths.groupBy("source").agg(F.sum("words").alias("source_size"))
                   .join(weights.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")))
                   .drop("_s"), "source-sizes")
-    times = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"),
-                                                     F.lit(max_copies))).otherwise(0.0)
-    plan = (source_targets(sizes, max_copies).withColumn("_whole", F.floor(times))
-            .withColumn("_pi", times - F.col("_whole"))
-            .withColumn("_want", F.col("_pi") * F.col("source_size"))
-            .select(F.col("source").alias("_source"), "source_size", "target", "_whole", "_pi", "_want"))
-    plan = saved(plan, "source-plan")
-
-    ranks = (skinny.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-             .where("_pi > 0 and size > 0")
-             .select("_source", "_want", "size", "draw", _rank(F.col("_pi"), F.col("draw")).alias("_q")))
-    coarse = F.floor(F.col("_q") * LEVEL)
-    # The first bin whose running sum reaches the words wanted, with the sum before it.
-    first = (_running(ranks.withColumn("_bin", coarse)).where("_sum >= _want").groupBy("_source")
-             .agg(F.min(F.struct("_bin", F.col("_sum") - F.col("size"))).alias("_f"))
-             .select(F.col("_source").alias("_s"), F.col("_f._bin").alias("_first"), F.col("_f.col2").alias("_before")))
-    inside = (ranks.join(saved(first, "source-bins"), F.col("_source").eqNullSafe(F.col("_s")))
-              .where(coarse == F.col("_first"))
-              .withColumn("_want", F.col("_want") - F.col("_before"))
-              .withColumn("_bin", F.floor(F.col("_q") * LEVEL * LEVEL)))
-    # Inside it, finer bins are taken as long as they fit.
-    fits = F.col("_sum") <= F.col("_want")
-    cuts = saved(_running(inside, "_first").groupBy("_source", "_first", "_want")
-                 .agg(F.coalesce(F.max(F.when(fits, F.col("_bin"))), F.col("_first") * LEVEL - 1).alias("_cut"),
-                      F.coalesce(F.max(F.when(fits, F.col("_sum"))), F.lit(0)).alias("_sum"))
-                 .select(F.col("_source").alias("_s"), "_cut", (F.col("_want") - F.col("_sum")).alias("_short")),
-                 "source-cuts")
-    # One more document closes the gap: the one whose size is nearest to what is missing.
-    off = F.abs(F.col("size") - F.col("_short"))
-    closing = (ranks.join(cuts, F.col("_source").eqNullSafe(F.col("_s")))
-               .where((F.floor(F.col("_q") * LEVEL * LEVEL) > F.col("_cut")) & (off < F.col("_short")))
-               .groupBy("_source").agg(F.min(F.struct(off.alias("off"), "draw")).alias("_c"))
-               .select(F.col("_source").alias("_s2"), F.col("_c.draw").alias("_closing")))
-    plan = saved(plan.join(cuts, F.col("_source").eqNullSafe(F.col("_s")), "left")
-                 .join(closing, F.col("_source").eqNullSafe(F.col("_s2")), "left")
-                 .drop("_s", "_s2", "_want", "_short"), "source-cut-plan")
-
+    targets = source_targets(sizes, max_copies).select(F.col("source").alias("_s"), "source_size", "target")
+    plan = expected_copies(lengths.where("words > 0").join(targets, F.col("source").eqNullSafe(F.col("_s"))).drop("_s"), max_copies)
+    plan = saved(plan.withColumn("_whole", F.floor("times")).withColumn("_pi", F.col("times") - F.col("_whole")), "source-plan")
+    by_class = plan.select(F.col("source").alias("_source"), F.col("class").alias("_class"), "_whole", "_pi")
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("class") == F.col("_class"))
+    ranks = saved(skinny.join(by_class, same).where("_pi > 0 and size > 0")
+                  .select("source", "size", _rank(F.col("_pi"), F.col("draw")).alias("rank")), "source-ranks")
+    wanted = saved(plan.groupBy("source").agg((F.first("target") - F.sum(F.col("_whole") * F.col("words"))).alias("gap"))
+                   .where("gap > 0"), "source-gaps")
+    taken = fitting_documents(ranks, wanted).select(F.col("source").alias("_t"), "taken")
+
+    whole_plan = saved(targets.join(taken, F.col("_s").eqNullSafe(F.col("_t")), "left").drop("_t"), "source-cut-plan")
     sized = without(docs, ADDED).withColumn("size", word_count(F.col("text")))
-    more = ((F.floor(_rank(F.col("_pi"), draw) * LEVEL * LEVEL) <= F.col("_cut"))
-            | F.coalesce(draw == F.col("_closing"), F.lit(False)))
-    last = F.coalesce((F.col("_pi") > 0) & more, F.lit(False)).cast("long")
-    copies = F.when(F.col("size") > 0, F.col("_whole") + last).otherwise(0).cast("long")
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("copies", copies).drop("_source", "_whole", "_pi", "_cut", "_closing"))
-
-
-def _running(ranks: DataFrame, *keep: str) -> DataFrame:
-    """Words per bin of ranks and source, with their running sum; at most LEVEL bins a source."""
-    bins = ranks.groupBy("_source", "_want", *keep, "_bin").agg(F.sum("size").alias("size"))
-    return bins.withColumn("_sum", F.sum("size").over(Window.partitionBy("_source").orderBy("_bin")))
+    placed = (sized.join(whole_plan, F.col("source").eqNullSafe(F.col("_s")))
+              .join(by_class, F.col("source").eqNullSafe(F.col("_source")) & (_length_class(F.col("size")) == F.col("_class")), "left"))
+    rank = _rank(F.col("_pi"), draw)
+    more = (F.col("_pi") > 0) & F.exists("taken", lambda t: (
+        (rank > t["after"]) & (rank < t["stop"]) & (t["size"].isNull() | (t["size"] == F.col("size")))))
+    copies = F.when(F.col("size") > 0, F.col("_whole") + F.coalesce(more, F.lit(False)).cast("long")).otherwise(0)
+    return placed.withColumn("copies", F.coalesce(copies, F.lit(0)).cast("long")).drop(
+        "_s", "taken", "_source", "_class", "_whole", "_pi")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
