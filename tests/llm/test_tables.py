@@ -158,3 +158,24 @@ def test_stages_take_empty_tables(spark, small_dir):
     nothing = spark.read.parquet(f"{small_dir}/documents.parquet").where("false")
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, small_dir).count() == 0, name
+
+
+def test_indexes_skip_most_of_clustered_vectors():
+    rng = np.random.default_rng(1)
+    centers = rng.normal(size=(50, 64))
+    points = np.repeat(centers, 100, axis=0) + rng.normal(scale=0.08, size=(5000, 64))
+    rng.shuffle(points)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    reach = float(np.sqrt(2 - 2 * embedding_links.THRESHOLD))
+    tree = embedding_links.build_tree(unit, iter(range(10_000)), reach / 4)
+    sizes = np.bincount(embedding_links.descend(tree, unit), minlength=10_000)
+    compare, _ = embedding_links.traverse(tree, reach)
+    assert sum(sizes[a] * sizes[b] for a, b in compare) < 0.05 * len(unit) ** 2
+
+    model = neighbours.CodeModel(points, 10)
+    codes = model.codes(points)
+    index = neighbours.CodeIndex(codes)
+    found = [index.within(code, model.radius) for code in codes[:100]]
+    assert np.mean([len(rows) for rows in found]) < 0.05 * len(points)
+    near = [np.argsort(((points - point) ** 2).sum(axis=1))[:11] for point in points[:100]]
+    assert np.mean([np.isin(wanted, rows).mean() for wanted, rows in zip(near, found, strict=True)]) > 0.95
