@@ -8,11 +8,10 @@ its names: one automaton finds all of them in a single pass over a text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,20 +60,16 @@ class NameMatcher:
                 or any(p.search(text) for p in self.always))
 
 
-def drop_name_mentions(msgs: DataFrame, names: DataFrame, sizes: DataFrame | None = None,
-                       wildcards: bool = False) -> DataFrame:
-    """Drop every message whose content contains a name of its conversation.
+def beside_names(msgs: DataFrame, names: DataFrame, sizes: DataFrame | None,
+                 handler: Callable[[set[str]], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> DataFrame:
+    """Pass the messages of every conversation by all of its names.
 
-    ``msgs`` has ``talker_id`` and ``content``, ``names`` has ``talker_id`` and
-    ``member``; null and empty names are ignored, and null content is kept.
-    Names match literally unless ``wildcards`` is set, which reads '%' and '_' in
-    them as SQL's LIKE does.  ``sizes`` (``talker_id``, ``rows``) tells about how
+    ``handler(names)`` returns a function from a batch of messages to a batch of
+    the same columns.  Names and messages are shuffled by conversation and sorted
+    so that a task meets a conversation's names first and then streams its
+    messages past them.  Large conversations are dealt over several tasks, each
+    of which gets all the names.  ``sizes`` (``talker_id``, ``rows``) tells about how
     many messages each conversation has; without it they are counted.
-
-    Names and messages are shuffled by conversation and sorted so that a task
-    meets a conversation's names first and then streams its messages past them,
-    one row in and at most one row out.  Large conversations are dealt over
-    several tasks.
     """
     if sizes is None:
         sizes = msgs.groupBy("talker_id").agg(F.count("*").alias("rows"))
@@ -91,28 +86,41 @@ def drop_name_mentions(msgs: DataFrame, names: DataFrame, sizes: DataFrame | Non
     together = texts.unionByName(known, allowMissingColumns=True).repartition("talker_id", "_part")
     width = len(msgs.columns)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        talker, listed, matcher = None, set(), None
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        talker, listed, handle = None, set(), None
         for batch in batches:
-            talkers, kinds = batch["talker_id"].to_pylist(), batch["_kind"].to_pylist()
-            kept = np.ones(batch.num_rows, bool)
             start = 0
-            for (own, kind), rows in groupby(zip(talkers, kinds, strict=True)):
+            for (own, kind), rows in groupby(zip(batch["talker_id"].to_pylist(), batch["_kind"].to_pylist(), strict=True)):
                 end = start + sum(1 for _ in rows)
                 if own != talker:
-                    talker, listed, matcher = own, set(), None
+                    talker, listed, handle = own, set(), None
                 if kind == 0:
                     new = set(batch["_name"][start:end].to_pylist()) - listed
                     listed |= new
-                    matcher = None if new else matcher
-                    kept[start:end] = False
-                elif listed:
-                    matcher = matcher or NameMatcher(listed, wildcards)
-                    kept[start:end] = [not matcher(text) for text in batch["content"][start:end].to_pylist()]
+                    handle = None if new else handle
+                else:
+                    texts = batch.slice(start, end - start).select(range(width))
+                    handle = handle or (handler(listed) if listed else lambda own: own)
+                    yield handle(texts)
                 start = end
-            yield batch.select(range(width)).filter(pa.array(kept))
 
-    return together.sortWithinPartitions("talker_id", "_part", "_kind").mapInArrow(keep, msgs.schema)
+    return together.sortWithinPartitions("talker_id", "_part", "_kind").mapInArrow(stream, msgs.schema)
+
+
+def drop_name_mentions(msgs: DataFrame, names: DataFrame, sizes: DataFrame | None = None,
+                       wildcards: bool = False) -> DataFrame:
+    """Drop every message whose content contains a name of its conversation.
+
+    ``msgs`` has ``talker_id`` and ``content``, ``names`` has ``talker_id`` and
+    ``member``; null and empty names are ignored, and null content is kept.
+    Names match literally unless ``wildcards`` is set, which reads '%' and '_' in
+    them as SQL's LIKE does.  ``sizes`` is that of ``beside_names``.
+    """
+    def keep(own: set[str]) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+        matcher = NameMatcher(own, wildcards)
+        return lambda texts: texts.filter(pa.array([not matcher(text) for text in texts["content"].to_pylist()]))
+
+    return beside_names(msgs, names, sizes, keep)
 
 
 def conversation_sizes(raw: DataFrame) -> DataFrame:

@@ -207,3 +207,17 @@ def stopword_hits(words: DataFrame, stop_words: DataFrame) -> DataFrame:
     return (stops.join(counts, "word", "left")
             .select("word", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"),
                     F.coalesce("long_hits", F.lit(0)).cast("long").alias("long_hits")))
+
+
+def worn_out_words(top: DataFrame) -> DataFrame:
+    """Words that stand in more than half of the periods of a conversation with at least two, to extend the stop list.
+
+    ``top`` holds the hot topics per conversation and period.  Per word:
+    ``worn_count`` conversations in which it is worn out, ``talker_count`` in which
+    it stands at all, and ``period_count`` of its places.
+    """
+    periods = top.groupBy("talker_id").agg(F.countDistinct("period").alias("_periods"))
+    found = top.groupBy("talker_id", "word").agg(F.countDistinct("period").alias("_n")).join(periods, "talker_id")
+    worn = (F.col("_periods") >= 2) & (F.col("_n") * 2 > F.col("_periods"))
+    return found.groupBy("word").agg(F.count(F.when(worn, 1)).alias("worn_count"), F.count("*").alias("talker_count"),
+                                     F.sum("_n").alias("period_count")).where("worn_count > 0")
