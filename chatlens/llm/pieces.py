@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from chatlens.llm.common import in_small_batches, read
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside pieces
+# Bytes of text worked on at a time; arrays of several times this size are held beside them.
+SLICE_BYTES = 2_000_000
 NONE = np.iinfo("i4").max  # the rank of a pair that is no piece
 CODE_POINTS = 0x110000
 
@@ -37,6 +40,13 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def slices(lengths: np.ndarray) -> list[tuple[int, int]]:
+    """Cut a batch into runs of rows (start, end) of about SLICE_BYTES each."""
+    part = np.cumsum(lengths) // SLICE_BYTES
+    cuts = (np.flatnonzero(part[1:] != part[:-1]) + 1).tolist()
+    return list(zip([0, *cuts], [*cuts, len(part)], strict=True)) if len(part) else []
+
+
 class PieceCodec:
     """The pieces, merge ranks and special ids of one model file.
 
@@ -288,8 +298,10 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     path = model_path or default_piece_model()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            lengths = pc.fill_null(pc.binary_length(whole.column(1)), 0).to_numpy(zero_copy_only=False)
+            for start, end in slices(lengths.astype("i8")):
+                batch = whole.slice(start, end - start)
                 ids, sizes = piece_codec(path).encode(batch.column(1))
                 offsets = pa.py_buffer(np.r_[0, np.cumsum(sizes * 4)].astype("i4"))
                 packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(ids)])
@@ -303,11 +315,14 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     path = model_path or default_piece_model()
 
     @F.pandas_udf("string")
-    def decode(ids):
+    def decode(ids: pd.Series) -> pd.Series:
         packed = [i or b"" for i in ids]
         sizes = np.array([len(i) // 4 for i in packed], "i8")
-        texts = piece_codec(path).decode(np.frombuffer(b"".join(packed), "<u4").astype("i8"), sizes)
-        return type(ids)(texts, dtype=object)
+        texts: list[str] = []
+        for start, end in slices(sizes * 4):
+            own = np.frombuffer(b"".join(packed[start:end]), "<u4").astype("i8")
+            texts += piece_codec(path).decode(own, sizes[start:end])
+        return pd.Series(texts, dtype=object)
 
     return encoded.withColumn("text", decode("ids"))
 
