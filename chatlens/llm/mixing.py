@@ -2,7 +2,7 @@
 
 Every source gets a target number of words from its weight.  Within a source,
 long documents are taken rather more often than short ones, as they hold more
-connected text: a document's expected number of copies grows with the fourth root
+connected text: a document's expected number of copies grows with the eighth root
 of its length, up to ``max_copies``, and is scaled so that the source expects its
 target.  The whole part of that number is certain; the rest is the document's
 inclusion probability for one more copy.  For that copy the documents of a source
@@ -23,6 +23,8 @@ from chatlens.llm.common import WORD_PATTERN, read, saved, unit_draw, without
 
 MAX_COPIES = 3.0
 SEED = 17
+# Copies grow with this root of a document's length.
+LENGTH_ROOT = 8
 # Ranks are whole numbers of this many bits, searched BIN_BITS at a time.
 RANK_BITS = 42
 BIN_BITS = 14
@@ -84,7 +86,7 @@ def expected_copies(lengths: DataFrame, max_copies: float = MAX_COPIES) -> DataF
     filled up from the longest: those that would go above ``max_copies`` stay there,
     and the others share what is left.
     """
-    lean = F.pow(F.lit(2.0), F.col("class") / 4)
+    lean = F.pow(F.lit(2.0), F.col("class") / LENGTH_ROOT)
     source = Window.partitionBy("source")
     longer = source.orderBy(F.desc("class")).rowsBetween(Window.unboundedPreceding, -1)
     shorter = source.orderBy(F.desc("class")).rowsBetween(0, Window.unboundedFollowing)
