@@ -15,7 +15,6 @@ fit, and finer bins find the first one that does not.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,14 +117,16 @@ def _first_too_many(ranks: DataFrame, wanted: DataFrame) -> DataFrame:
     return state.select(F.col("_s").alias("source"), F.col("_at").alias("stop"), F.col("_gap").alias("gap"))
 
 
-def _fill_gap(documents: pd.DataFrame) -> pd.DataFrame:
-    """The documents that fit, taken in the order of their ranks."""
-    documents = documents.sort_values(["rank", "size"])
-    gap, taken = documents["gap"].iloc[0], []
-    for words in documents["words"]:
-        taken.append(words <= gap)
-        gap -= words * taken[-1]
-    return documents.loc[taken, ["source", "size", "rank"]]
+def _fill_gap(gap: Column, documents: Column) -> Column:
+    """The documents (rank, size, words) that fit, taken in the order of their ranks."""
+    none = F.array().cast("array<struct<rank:bigint,size:bigint,words:bigint>>")
+
+    def take(acc: Column, document: Column) -> Column:
+        fits = document["words"] <= acc["gap"]
+        return F.struct((acc["gap"] - F.when(fits, document["words"]).otherwise(0)).alias("gap"),
+                        F.when(fits, F.array_append(acc["taken"], document)).otherwise(acc["taken"]).alias("taken"))
+
+    return F.aggregate(F.array_sort(documents), F.struct(gap.alias("gap"), none.alias("taken")), take, lambda acc: acc["taken"])
 
 
 def fitting_documents(ranks: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -145,7 +146,8 @@ def fitting_documents(ranks: DataFrame, wanted: DataFrame) -> DataFrame:
     alike = behind.groupBy("source", "size", "rank", "gap").agg(F.sum("size").alias("words"))
     nth = F.row_number().over(Window.partitionBy("source", "size").orderBy("rank"))
     near = alike.withColumn("nth", nth).where((F.col("nth") <= F.lit(int(largest) + 1)) & (F.col("nth") * F.col("size") <= F.col("gap")))
-    more = near.drop("nth").groupBy("source").applyInPandas(_fill_gap, "source string, size long, rank long")
+    listed = near.groupBy("source", "gap").agg(F.collect_list(F.struct("rank", "size", "words")).alias("documents"))
+    more = listed.select("source", F.explode(_fill_gap(F.col("gap"), F.col("documents"))).alias("d")).select("source", "d.*")
     all_before = wanted.join(stops.select(F.col("source").alias("_s"), "stop"), F.col("source").eqNullSafe(F.col("_s")), "left")
     stretches = all_before.select("source", F.struct(
         F.lit(None).cast("long").alias("size"), F.lit(-1).cast("long").alias("after"),
