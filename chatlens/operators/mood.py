@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.timefmt import period_label
-from chatlens.operators.segment import Dictionary, keyword_text, with_words
+from chatlens.operators.segment import Dictionary, with_words
 
 # Parts of sticker names that show a mood.
 CHEERFUL = ("抱抱", "比心", "眨眼", "微笑", "鼓掌", "庆祝", "大笑", "爱心")
@@ -31,7 +31,7 @@ def mood_words(msgs: DataFrame, dictionary: Dictionary) -> DataFrame:
     stickers = F.regexp_extract_all("content", F.lit(STICKER), 1)
     glad, sad = _shows(stickers, CHEERFUL), _shows(stickers, GLOOMY)
     marked = msgs.withColumn("mark", F.when(glad & ~sad, 1).when(sad & ~glad, -1))
-    split = with_words(marked, dictionary, keyword_text(F.regexp_replace("content", STICKER, " ")))
+    split = with_words(marked, dictionary, F.regexp_replace("content", STICKER, " "), strip_ascii=True)
     return split.withColumn("words", F.array_distinct("words"))
 
 
