@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from chatlens.operators.common import ranked
+from chatlens.session import session_checkpoint_dir
 
 # Rows per block, on average: two blocks of this many rows fit one task easily.
 BLOCK_ROWS = 256
@@ -103,8 +104,10 @@ def _schema(entries: DataFrame, group: Sequence[str], extra: list[StructField])
 
 def _run(entries: DataFrame, group: Sequence[str], row: str, feature: str, value: str,
          block_rows: int, fn: Callable, schema: StructType) -> DataFrame:
+    # Blocks are dealt out after all rows of a group are known, so the entries are read twice: save them first.
+    session_checkpoint_dir(entries.sparkSession)
     flat = entries.select(*group, row, F.col(feature).alias("_f"),
-                          F.col(value).cast("double").alias("_v"))
+                          F.col(value).cast("double").alias("_v")).checkpoint()
     return _blocked(flat, group, row, block_rows).groupBy(*group, "_bi", "_bj").applyInPandas(
         fn, schema)
 

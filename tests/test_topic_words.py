@@ -10,10 +10,23 @@ from pyspark.sql import functions as F
 
 from chatlens.operators import trie
 from chatlens.operators.cleaning import drop_name_mentions, topic_words
+from chatlens.operators.pairs import top_cosine_neighbours
 from chatlens.operators.segment import Dictionary, tokens
 from chatlens.plans import keywords as K
 
 
+def counted(df):
+    """``df`` and an accumulator of how often its rows were made."""
+    made = df.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(pass_on, df.schema), made
+
+
 def test_han_characters_are_those_of_the_jvm(spark):
     every = "".join(chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000)
     runs = spark.createDataFrame([(every,)], "t string").select(F.regexp_extract_all("t", F.lit(r"\p{IsHan}+"), 0)).first()[0]
@@ -50,5 +63,12 @@ def test_filter_and_splitter_in_one_step_find_the_same_words(spark, odd_dir):
     assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
 
 
+def test_counts_that_are_used_twice_are_made_once(spark):
+    rows = [(1, m, w, n) for m, w, n in [("a", "x", 1), ("b", "x", 2), ("b", "y", 1), ("c", "y", 3)]]
+    entries, made = counted(spark.createDataFrame(rows, "talker_id long, member string, word string, freq long"))
+    assert top_cosine_neighbours(entries, ["talker_id"], "member", "word", "freq", 2).count() == 4
+    assert made.value == len(rows)
+
+
 def test_occurrences_hold_only_what_is_asked_for(spark, small_dir):
     assert K.occurrences(spark, small_dir, "talker_id").columns == ["word", "talker_id"]
