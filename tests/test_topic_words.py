@@ -8,6 +8,7 @@ import re
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from chatlens.operators import keywords as kw
 from chatlens.operators import trie
 from chatlens.operators.cleaning import drop_name_mentions, topic_words
 from chatlens.operators.pairs import top_cosine_neighbours
@@ -68,6 +69,13 @@ def test_counts_that_are_used_twice_are_made_once(spark):
     entries, made = counted(spark.createDataFrame(rows, "talker_id long, member string, word string, freq long"))
     assert top_cosine_neighbours(entries, ["talker_id"], "member", "word", "freq", 2).count() == 4
     assert made.value == len(rows)
+    # Made-up uses of a word: 5 in January, none in February, 6 in March, 12 in April.
+    uses = [("2024-01-02", 5), ("2024-03-02", 6), ("2024-04-02", 12)]
+    rows = [(1, day, "火锅店") for day, n in uses for _ in range(n)]
+    occ, made = counted(spark.createDataFrame(rows, "talker_id long, day string, word string"))
+    rising = kw.rising_keywords(occ.withColumn("ts", F.col("day").cast("timestamp_ntz"))).collect()
+    assert sorted((r.freq, r.prev_freq) for r in rising) == [(5, 0), (6, 0), (12, 6)]
+    assert made.value == len(rows)
 
 
 def test_occurrences_hold_only_what_is_asked_for(spark, small_dir):
