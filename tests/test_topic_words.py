@@ -1,4 +1,4 @@
-"""Texts go through the name filter and the splitter once."""
+"""Texts go through the name filter and the splitter once, and tables of a stream are read seldom."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import random
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from chatlens.operators import keywords as kw
@@ -13,7 +14,9 @@ from chatlens.operators import trie
 from chatlens.operators.cleaning import drop_name_mentions, topic_words
 from chatlens.operators.pairs import top_cosine_neighbours
 from chatlens.operators.segment import Dictionary, tokens
+from chatlens.plans import activity as A
 from chatlens.plans import keywords as K
+from chatlens.streaming import jobs
 
 
 def counted(df):
@@ -78,5 +81,19 @@ def test_counts_that_are_used_twice_are_made_once(spark):
     assert made.value == len(rows)
 
 
+def test_the_streamed_report_reads_old_messages_seldom(spark, small_dir, tmp_path, monkeypatch):
+    table = pq.read_table(f"{small_dir}/chat_messages.parquet")
+    (tmp_path / "in" / "chat_messages.parquet").mkdir(parents=True)
+    for i in range(8):
+        pq.write_table(table.take(list(range(i, len(table), 8))), tmp_path / "in" / "chat_messages.parquet" / f"{i}.parquet")
+    stream = jobs.message_stream
+    monkeypatch.setattr(jobs, "message_stream", lambda s, path: stream(s, path, files_per_trigger=1))
+    got = jobs.run_member_report(spark, str(tmp_path / "in"), str(tmp_path / "work"))
+    wanted = A.member_report(spark, small_dir)
+    assert got.exceptAll(wanted).count() == 0 and wanted.exceptAll(got).count() == 0
+    assert len(list((tmp_path / "work" / "report_messages").glob("batch-*"))) == 8
+    assert len(list((tmp_path / "work" / "report").glob("batch-*"))) <= 5
+
+
 def test_occurrences_hold_only_what_is_asked_for(spark, small_dir):
     assert K.occurrences(spark, small_dir, "talker_id").columns == ["word", "talker_id"]
