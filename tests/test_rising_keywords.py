@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from chatlens.operators.keywords import rising_keywords
+from chatlens.operators.keywords import hot_topics, rising_keywords
 
 
 def _monday(d: dt.date) -> dt.date:
@@ -62,3 +62,17 @@ def test_monthly_rising_keywords_match_counting(spark):
     got = {(r["talker_id"], r["period"], r["word"]): (r["freq"], r["prev_freq"], r["growth"])
            for r in rising_keywords(df).collect()}
     assert got == want
+
+
+def _made_before_counting(df):
+    """Whether the labels of periods are made below the last aggregation, for every word."""
+    above, _, below = df._jdf.queryExecution().optimizedPlan().toString().partition("Aggregate")
+    assert "format_string" in above + below
+    return "format_string" in below
+
+
+def test_only_reported_periods_are_labelled(spark):
+    occ = spark.range(3).selectExpr("id as talker_id", "timestamp_ntz '2024-12-31 10:00:00' + make_dt_interval(0, int(id)) as ts",
+                                      "string(id) as word")
+    for report in (rising_keywords(occ, grain="week"), hot_topics(occ)):
+        assert not _made_before_counting(report)
