@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from chatlens.operators.keywords import hot_topics, rising_keywords
+from chatlens.operators.keywords import hot_topics, hot_topics_all_grains, rising_keywords
 
 
 def _monday(d: dt.date) -> dt.date:
@@ -74,5 +74,7 @@ def _made_before_counting(df):
 def test_only_reported_periods_are_labelled(spark):
     occ = spark.range(3).selectExpr("id as talker_id", "timestamp_ntz '2024-12-31 10:00:00' + make_dt_interval(0, int(id)) as ts",
                                       "string(id) as word")
-    for report in (rising_keywords(occ, grain="week"), hot_topics(occ)):
+    for report in (rising_keywords(occ, grain="week"), hot_topics(occ), hot_topics_all_grains(occ)):
         assert not _made_before_counting(report)
+    assert {(r.grain, r.period) for r in hot_topics_all_grains(occ).collect()} == {
+        ("day", "2024-12-31"), ("week", "2024-12-30/2025-01-05"), ("month", "2024-12"), ("quarter", "2024Q4"), ("year", "2024")}
