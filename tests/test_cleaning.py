@@ -6,6 +6,7 @@ import random
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
 
 from chatlens.operators import cleaning
 from chatlens.operators.cleaning import drop_name_mentions
@@ -95,3 +96,12 @@ def test_time_window_and_catalog_table(spark):
     assert {r[0] for r in in_time_window(df).collect()} == {1, 2, 3, 4}
     df.createOrReplaceTempView("window_rows")
     assert read_catalog_table(spark, "window_rows").count() == 4
+
+
+def test_names_are_sought_in_all_texts_at_once():
+    # Made-up texts: "小明" also stands across the end of one text and the start of the next.
+    texts = pa.array(["", "x", "见小", "明天", None, "和小明吃饭", "🍲小明", "小"])
+    found = [False, False, False, False, False, True, True, False]
+    matcher = cleaning.NameMatcher(["小明", "大红"])
+    assert matcher.among(texts).tolist() == found
+    assert matcher.among(texts.slice(3, 4)).tolist() == found[3:7]
