@@ -34,10 +34,12 @@ def write_word_index(raw: DataFrame, dictionary: Dictionary, path: str) -> None:
     found = with_search_words(texts, "content", dictionary)
     rows = found.select("local_id", "talker_id", F.size("words").alias("length"), F.explode("words").alias("word"))
     counts = rows.groupBy("word", "local_id", "talker_id", "length").agg(F.count(F.lit(1)).alias("freq"))
+    # Sorting reads the counts twice: once to find where files begin and end, once to write them.
+    counts.write.parquet(f"{path}/counts")
+    counts = raw.sparkSession.read.parquet(f"{path}/counts")
     counts.repartitionByRange("word", "local_id").sortWithinPartitions("word", "local_id").write.parquet(f"{path}/words")
-    index = raw.sparkSession.read.parquet(f"{path}/words")
     # Every message's word counts add up to its length.
-    sizes = index.groupBy("local_id").agg(F.sum("freq").alias("length"))
+    sizes = counts.groupBy("local_id").agg(F.sum("freq").alias("length"))
     sizes.agg(F.count(F.lit(1)).alias("messages"), F.avg("length").alias("mean_length")).write.parquet(f"{path}/sizes")
 
 
