@@ -25,7 +25,8 @@ EXPORT_ORDER = ("exported_at", "export_id")
 def newest_copies(rows: DataFrame) -> DataFrame:
     """One row per ``local_id``: the copy from the latest export by ``exported_at``, then ``export_id``."""
     cols = [c for c in (*MESSAGE_COLUMNS, "exported_at") if c != "local_id"]
-    best = rows.groupBy("local_id").agg(F.max_by(F.struct(*cols), F.struct(*EXPORT_ORDER)).alias("_r"))
+    # Few rows are copies, so they are shuffled as they are, without the order beside them.
+    best = rows.repartition("local_id").groupBy("local_id").agg(F.max_by(F.struct(*cols), F.struct(*EXPORT_ORDER)).alias("_r"))
     return best.select("local_id", "_r.*")
 
 

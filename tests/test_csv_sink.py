@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from chatlens.plans import activity as A
+from chatlens.plans.exports import report_from_csv_exports
 from chatlens.sources.csv import read_written_csv, sink_csv
 
 SCHEMA = "id long, name string, note string, n double, at timestamp_ntz, day date"
@@ -37,3 +38,20 @@ def test_member_report_round_trip_equals_report(spark, small_dir):
     # CSV reads make every column nullable; names and types must match.
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in report.schema]
     assert back.exceptAll(report).count() == 0 and report.exceptAll(back).count() == 0
+
+
+def test_report_steps_hold_each_message_once_in_compressed_files(spark, tmp_path):
+    # Made-up messages; the second export repeats the first message, and the talkers table repeats its row.
+    at = "2024-01-01 10:00:00"
+    rows = [(1, 1, 7, 1, "甲", at, "早上好"), (1, 2, 7, 1, "甲", at, "早上好"), (2, 2, 7, 1, "乙", at, "@甲 12345678好")]
+    raw = spark.createDataFrame(rows, "local_id long, export_id long, TalkerId long, Type int, Remark string, StrTime string, StrContent string")
+    sink_csv(raw.selectExpr("*", "0 AS sub_type", "0 AS is_sender"), f"{tmp_path}/exports", "gzip")
+    exports = spark.createDataFrame([(1, 7, dt.datetime(2024, 2, 1)), (2, 7, dt.datetime(2024, 3, 1))],
+                                    "export_id long, talker_id long, exported_at timestamp")
+    talkers = spark.createDataFrame([(7, ["甲"])] * 2, "talker_id long, mention_names array<string>")
+    renames = spark.createDataFrame([(7, "乙", "丙")] * 2, "talker_id long, old_name string, new_name string")
+    report = report_from_csv_exports(spark, f"{tmp_path}/exports", exports, talkers, renames, f"{tmp_path}/out")
+    assert {(r["member"], r["text_count"], r["first_content"]) for r in report.collect()} == {("甲", 1, "早上好"), ("丙", 1, "8好")}
+    for step in ("merged", "cleaned"):
+        assert spark.read.option("header", "true").csv(f"{tmp_path}/out/{step}").count() == 2
+        assert {f.suffix for f in (tmp_path / "out" / step).glob("part-*")} == {".gz"}
